@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from riskframe.functions.expressions import bin_by_edges
+from riskframe.session import ship_package
 
 
 def equal_width_edges(df: DataFrame, columns: Sequence[str], bins: int = 6) -> dict[str, list[float]]:
@@ -136,6 +137,7 @@ def chimerge_intervals(df: DataFrame, features: Sequence[str], label: str, thres
     aggregation; each feature's ascending counts are then merged in one task
     (``applyInPandas``), one group per feature.
     """
+    ship_package(df.sparkSession)
     long = df.select(F.col(label).cast("int").alias("_y"),
                      F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v"))
                                          for f in features])).alias("_e"))

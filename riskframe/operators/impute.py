@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from riskframe.session import ship_package
+
 
 def column_stats(df: DataFrame, columns: Sequence[str], exact_median: bool = True) -> dict[str, dict]:
     """Minimum, mean and median of each column over its non-null values (one job)."""
@@ -143,6 +145,7 @@ def knn_fill(df: DataFrame, key: str, targets: Sequence[str], predictors: Sequen
     Observed values are left untouched and results are in original units.
     """
     spark = df.sparkSession
+    ship_package(spark)
     scaled = minmax_scale_exprs(df, predictors)
     feats = df.select(key, *[F.col(t).cast("double").alias(t) for t in targets],
                       *[scaled[p].alias(f"_x{i}") for i, p in enumerate(predictors)])

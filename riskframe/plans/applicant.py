@@ -279,3 +279,17 @@ def bin_best(spark: SparkSession, base_dir: str) -> DataFrame:
     best = best_bins(a, BEST_BIN_FEATURES, LABEL, bins=6)
     rows = [(f, m, float(iv)) for f, (m, iv, _) in best.items()]
     return spark.createDataFrame(rows, "feature string, method string, iv double")
+
+
+APPLICANT_COLUMNS = [
+    "sk_id_curr", "target", "name_contract_type", "code_gender", "flag_own_car", "flag_own_realty",
+    "cnt_children", "amt_income_total", "amt_credit", "amt_annuity", "amt_goods_price", "name_type_suite",
+    "name_income_type", "name_education_type", "name_family_status", "name_housing_type", "days_birth",
+    "days_employed", "own_car_age", "occupation_type", "weekday_appr_process_start", "hour_appr_process_start",
+    "organization_type", "ext_source_1", "ext_source_2", "ext_source_3", "fondkapremont_mode",
+    "housetype_mode", "wallsmaterial_mode", "emergencystate_mode",
+]
+
+NULL_REPORT_SQL = "WITH c AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS nulls, count(*) AS n FROM applicant"
+    for c in APPLICANT_COLUMNS) + ") SELECT column_name, nulls, nulls / n AS share FROM c WHERE nulls > 0"
