@@ -72,7 +72,7 @@ def gbt(label: str, weight: str | None = None, max_iter: int = 20, max_depth: in
     est = GBTClassifier(labelCol=label, featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
                         stepSize=step, subsamplingRate=subsample, maxBins=max_bins,
                         featureSubsetStrategy=feature_subset, seed=seed, minInstancesPerNode=min_instances,
-                        lossType="logistic", cacheNodeIds=True)
+                        lossType="logistic")
     if weight:
         est.setWeightCol(weight)
     if validation:
@@ -102,10 +102,17 @@ def positive_weight(label: str, weight: float) -> Column:
     return F.when(F.col(label) == 1, F.lit(float(weight))).otherwise(F.lit(1.0))
 
 
-def split_counts(spark: SparkSession, model_dir: str, features: Sequence[str]) -> DataFrame:
-    """Internal nodes per feature in a saved tree-ensemble model (read from its node Parquet)."""
+def split_counts(spark: SparkSession, model_dir: str, features: Sequence[str],
+                 max_trees: int | None = None) -> DataFrame:
+    """Internal nodes per feature in a saved tree-ensemble model (read from its node Parquet).
+
+    With ``max_trees`` only the first trees count, which is the split count of
+    the same ensemble trained with that many rounds.
+    """
     nodes = spark.read.parquet(f"{model_dir.rstrip('/')}/data")
     internal = nodes.filter(F.col("nodeData.leftChild") >= 0)
+    if max_trees is not None:
+        internal = internal.filter(F.col("treeID") < max_trees)
     counted = internal.groupBy(F.col("nodeData.split.featureIndex").alias("_i")).agg(
         F.count(F.lit(1)).alias("splits"))
     names = F.create_map(*[e for i, f in enumerate(features) for e in (F.lit(i), F.lit(f))])
@@ -113,15 +120,15 @@ def split_counts(spark: SparkSession, model_dir: str, features: Sequence[str]) -
 
 
 def boost_with_patience(train: DataFrame, valid: DataFrame, features: Sequence[str], label: str,
-                        weight: str | None, patience: int = 50, max_rounds: int = 500, first_chunk: int = 60,
+                        weight: str | None, patience: int = 50, max_rounds: int = 500, first_chunk: int = 160,
                         **params) -> tuple[PipelineModel, list[float], list[float], int]:
     """Boosted trees that stop ``patience`` rounds after the best validation loss.
 
     Spark's trees are grown deterministically from the seed, so a fit with more
     rounds repeats the trees of a shorter one. The model is fitted with
-    ``first_chunk`` rounds and refitted with more only while the stopping round
-    is not yet reached. Returns the model, per-round train and validation loss
-    (weighted mean log loss), and the stopping round R.
+    ``first_chunk`` rounds; if the stopping round is not reached by then it is
+    refitted once with ``max_rounds``. Returns the model, per-round train and
+    validation loss (weighted mean log loss), and the stopping round R.
     """
     rounds = min(first_chunk, max_rounds)
     while True:
@@ -137,4 +144,4 @@ def boost_with_patience(train: DataFrame, valid: DataFrame, features: Sequence[s
         if stop < len(va):
             model = fit_chain(train, features, gbt(label, weight, max_iter=stop, **params))
             return model, tr[:stop], va[:stop], stop
-        rounds = stop
+        rounds = max_rounds

@@ -197,19 +197,27 @@ def _save(spark: SparkSession, model: PipelineModel, model_id: str) -> str:
     return save_model(spark, model, model_id, version)
 
 
+_FITTED: dict[tuple, tuple] = {}
+
+
 def _train_with_patience(spark, base_dir, patience=50, max_rounds=500):
-    data, feats = imputed_applicants(spark, base_dir)
-    data = data.cache()
-    train, test = data.filter(F.col("side") == "train"), data.filter(F.col("side") == "test")
-    model, tr, va, r = boost_with_patience(train, test, feats, LABEL, "_w", patience=patience,
-                                           max_rounds=max_rounds, **TREE_PARAMS)
-    return data, feats, train, test, model, tr, va, r
+    """The early-stopped default model; fitted once per application and dataset, then reused."""
+    memo = (spark.sparkContext.applicationId, base_dir, patience, max_rounds)
+    if memo not in _FITTED:
+        data, feats = imputed_applicants(spark, base_dir)
+        data = data.cache()
+        train, test = data.filter(F.col("side") == "train"), data.filter(F.col("side") == "test")
+        model, tr, va, r = boost_with_patience(train, test, feats, LABEL, "_w", patience=patience,
+                                               max_rounds=max_rounds, **TREE_PARAMS)
+        path = _save(spark, model, "applicant_default_gbt")
+        log.info("default model: %d rounds, saved at %s", r, path)
+        _FITTED[memo] = (data, feats, train, test, model, tr, va, r, path)
+    return _FITTED[memo]
 
 
 def gbt_train(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted-tree default model with early stopping on the held-out side; the model is saved."""
-    data, feats, train, test, model, tr, va, r = _train_with_patience(spark, base_dir)
-    _save(spark, model, "applicant_default_gbt")
+    data, feats, train, test, model, tr, va, r, _ = _train_with_patience(spark, base_dir)
     scored = positive_probability(model.transform(test))
     auc = roc_auc(scored, "prob", LABEL)
     counts = data.agg(F.count_if(F.col("side") == "train").alias("train_rows"),
@@ -222,17 +230,16 @@ def gbt_train(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gbt_learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training and validation log loss per boosting round, stopping 50 rounds after the best."""
-    *_, tr, va, r = _train_with_patience(spark, base_dir)
+    *_, tr, va, r, _ = _train_with_patience(spark, base_dir)
     rows = [(i + 1, float(tr[i]), float(va[i])) for i in range(r)]
     return spark.createDataFrame(rows, "round int, train_loss double, valid_loss double")
 
 
 def _importance_model(spark, base_dir, max_rounds=300):
-    data, feats, train, test, model, tr, va, r = _train_with_patience(spark, base_dir, patience=20,
-                                                                      max_rounds=max_rounds)
-    path = _save(spark, model, "applicant_importance_gbt")
+    """Split counts of the default model's first ``max_rounds`` trees (the model trained that long)."""
+    data, feats, train, test, model, tr, va, r, path = _train_with_patience(spark, base_dir)
     booster_dir = f"{path}/stages/1_{model.stages[-1].uid}"
-    return data, feats, split_counts(spark, booster_dir, feats)
+    return data, feats, split_counts(spark, booster_dir, feats, max_trees=max_rounds)
 
 
 def split_count_importance(spark: SparkSession, base_dir: str) -> DataFrame:
