@@ -9,6 +9,7 @@ from riskframe.functions.expressions import bin_by_edges
 from riskframe.operators.binning import (
     best_bins, chimerge_edges, chimerge_intervals, equal_frequency_edges, equal_width_edges, woe_iv,
 )
+from riskframe.operators.autoimpute import AutoImputer, choices_frame
 from riskframe.operators.encode import OneHotEncoding, ordinal_code
 from riskframe.operators.impute import kmeans_fill, knn_fill, simple_fills
 from riskframe.operators.profiling import (
@@ -293,3 +294,31 @@ APPLICANT_COLUMNS = [
 NULL_REPORT_SQL = "WITH c AS (" + " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count(*) - count({c}) AS nulls, count(*) AS n FROM applicant"
     for c in APPLICANT_COLUMNS) + ") SELECT column_name, nulls, nulls / n AS share FROM c WHERE nulls > 0"
+
+
+def applicant_fill_best(spark: SparkSession, base_dir: str, column: str = "ext_source_3") -> DataFrame:
+    """One column treated by the automatic policy: the chosen treatment and method beside each value."""
+    a = applicants(spark, base_dir)
+    treated, choices = AutoImputer(KEY, LABEL, columns=[column]).fit_transform(a)
+    ch = choices[0]
+    value = F.col(column).cast("double") if column in treated.columns else F.lit(None).cast("double")
+    return treated.select(KEY, value.alias("value"), F.lit(ch.share).alias("null_share"),
+                          F.lit(ch.treatment).alias("treatment"), F.lit(ch.method).cast("string").alias("method"))
+
+
+def applicant_auto_impute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every numeric applicant column with nulls dropped, binned or filled by the policy; decisions written."""
+    a = applicants(spark, base_dir)
+    treated, choices = AutoImputer(KEY, LABEL).fit_transform(a)
+    write_table(choices_frame(spark, choices), NAMESPACE, "applicant_impute_choices")
+    return treated
+
+
+def application_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encoded applicant attributes with the car-age rule, then every null column treated by the policy."""
+    encoded, encoding = encode_applicants(applicants(spark, base_dir))
+    write_table(encoding.domain_table(spark), NAMESPACE, "applicant_category_domains")
+    numeric = [n for n, t in encoded.dtypes if t in ("int", "bigint", "double")]
+    treated, choices = AutoImputer(KEY, LABEL).fit_transform(encoded.select(*numeric))
+    write_table(choices_frame(spark, choices), NAMESPACE, "application_impute_choices")
+    return write_table(treated, NAMESPACE, "application_features")
