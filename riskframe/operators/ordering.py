@@ -25,12 +25,32 @@ from pyspark.sql import functions as F
 from riskframe.functions.expressions import seeded_hash
 
 BUCKET_BITS = 12
+MAX_BUCKET_BITS = 20
+BUCKET_BYTES = 64 << 20
 CHUNK_ROWS = 1 << 20
 
 
+def bucket_bits_for(df: DataFrame, minimum: int = BUCKET_BITS, maximum: int = MAX_BUCKET_BITS) -> int:
+    """Hash-bucket bits so one bucket holds about ``BUCKET_BYTES`` of input, by the plan's size estimate.
+
+    The estimate comes from the optimizer's statistics (file sizes), so no job
+    runs. 4,096 buckets cover inputs up to 256 GiB; larger inputs get more
+    buckets (at most about a million), keeping each bucket's sort within one task's memory
+    while the broadcast offset table stays a few megabytes.
+    """
+    import math
+
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return minimum
+    need = math.ceil(math.log2(max(size, 1) / BUCKET_BYTES)) if size > BUCKET_BYTES else 0
+    return max(minimum, min(maximum, need))
+
+
 def seeded_positions(df: DataFrame, seed: int, order_cols: Sequence[str] | None = None,
                      position_col: str = "position", total_col: str | None = None,
-                     bucket_bits: int = BUCKET_BITS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                     bucket_bits: int | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add ``position`` (1..n, each once) in a seeded order of the row values.
 
     ``order_cols`` are hashed with the seed and break hash ties; they default to
@@ -38,6 +58,8 @@ def seeded_positions(df: DataFrame, seed: int, order_cols: Sequence[str] | None
     """
     cols = list(df.columns)
     order_cols = list(order_cols or cols)
+    if bucket_bits is None:
+        bucket_bits = bucket_bits_for(df)
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
     h = seeded_hash(seed, order_cols)
     keyed = grouped.withColumn("_h", h).withColumn(
@@ -47,7 +69,7 @@ def seeded_positions(df: DataFrame, seed: int, order_cols: Sequence[str] | None
         Window.unboundedPreceding, -1)
     local = keyed.withColumn("_before", F.coalesce(F.sum("_m").over(in_bucket), F.lit(0)))
     totals = keyed.groupBy("_b").agg(F.sum("_m").alias("_bm"))
-    # At most 2^bucket_bits rows: ordered once in a single task, then broadcast.
+    # One row per bucket (at most 2^bucket_bits): ordered once in a single task, then broadcast.
     offsets = totals.select(
         "_b",
         F.coalesce(F.sum("_bm").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
