@@ -322,3 +322,20 @@ def application_features(spark: SparkSession, base_dir: str) -> DataFrame:
     treated, choices = AutoImputer(KEY, LABEL).fit_transform(encoded.select(*numeric))
     write_table(choices_frame(spark, choices), NAMESPACE, "application_impute_choices")
     return write_table(treated, NAMESPACE, "application_features")
+
+
+FILL_KNN_SQL = """
+WITH s AS (SELECT """ + ", ".join(f"min({p}) AS lo_{p}, max({p}) AS hi_{p}" for p in KNN_PREDICTORS) + """
+           FROM applicant),
+a AS (SELECT sk_id_curr, ext_source_3, """ + ", ".join(
+    f"CASE WHEN hi_{p} = lo_{p} THEN 0.0 ELSE ({p} - lo_{p}) / (hi_{p} - lo_{p}) END AS {p}"
+    for p in KNN_PREDICTORS) + """ FROM applicant, s),
+d AS (SELECT * FROM a WHERE ext_source_3 IS NOT NULL ORDER BY sk_id_curr LIMIT 10000),
+m AS (SELECT * FROM a WHERE ext_source_3 IS NULL),
+pairs AS (SELECT m.sk_id_curr, d.sk_id_curr AS donor, d.ext_source_3 AS v, sqrt(""" + " + ".join(
+    f"(m.{p} - d.{p}) * (m.{p} - d.{p})" for p in KNN_PREDICTORS) + """) AS dist FROM m, d),
+top AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY dist, donor) <= 6),
+f AS (SELECT sk_id_curr, CASE WHEN count(*) FILTER (WHERE dist = 0) > 0 THEN avg(v) FILTER (WHERE dist = 0)
+             ELSE sum(v / dist) / sum(1 / dist) END AS filled FROM top GROUP BY sk_id_curr)
+SELECT a.sk_id_curr, coalesce(a.ext_source_3, f.filled) AS ext_source_3 FROM a LEFT JOIN f USING (sk_id_curr)
+"""

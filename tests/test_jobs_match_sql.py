@@ -54,6 +54,8 @@ JOBS = [
     (parties.bin_table, parties.BIN_TABLE_SQL),
     (parties.select_by_iv, parties.SELECT_BY_IV_SQL),
     (stream_scoring.stream_score, stream_scoring.STREAM_SCORE_SQL),
+    (loans.drop_null_columns, loans.DROP_NULL_COLUMNS_SQL),
+    (applicant.applicant_fill_knn, applicant.FILL_KNN_SQL),
 ]
 
 
