@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from riskframe.functions.expressions import bin_by_edges
+from riskframe.operators.quantiles import exact_quantiles
 from riskframe.session import ship_package
 
 
@@ -39,8 +40,8 @@ def equal_width_edges(df: DataFrame, columns: Sequence[str], bins: int = 6) -> d
 def equal_frequency_edges(df: DataFrame, columns: Sequence[str], bins: int = 6) -> dict[str, list[float]]:
     """Exact interpolated quantiles at 1/bins .. (bins-1)/bins; repeated edges kept once."""
     probs = [k / bins for k in range(1, bins)]
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), F.lit(probs)).alias(c) for c in columns]).first()
-    return {c: sorted(set(row[c] or [])) for c in columns}
+    qs = exact_quantiles(df, columns, probs)
+    return {c: sorted(set(qs[c] or [])) for c in columns}
 
 
 def approx_frequency_edges(df: DataFrame, columns: Sequence[str], bins: int = 10,

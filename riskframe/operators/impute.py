@@ -17,19 +17,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from riskframe.operators.quantiles import exact_quantiles
 from riskframe.session import ship_package
 
 
 def column_stats(df: DataFrame, columns: Sequence[str], exact_median: bool = True) -> dict[str, dict]:
-    """Minimum, mean and median of each column over its non-null values (one job)."""
+    """Minimum, mean and median of each column over its non-null values.
+
+    Minimum and mean are one aggregate job; the exact median comes from
+    :func:`riskframe.operators.quantiles.exact_quantiles`, which never holds a
+    whole column in one task.
+    """
+    if not columns:
+        return {}
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        med = F.median(x) if exact_median else F.percentile_approx(x, 0.5, 10000)
-        aggs += [F.min(x).alias(f"{c}__min"), F.avg(x).alias(f"{c}__mean"), med.alias(f"{c}__median")]
+        aggs += [F.min(x).alias(f"{c}__min"), F.avg(x).alias(f"{c}__mean")]
+        if not exact_median:
+            aggs.append(F.percentile_approx(x, 0.5, 10000).alias(f"{c}__median"))
     row = df.agg(*aggs).first()
-    return {c: {"min": row[f"{c}__min"], "mean": row[f"{c}__mean"], "median": row[f"{c}__median"]}
-            for c in columns}
+    medians = exact_quantiles(df, columns, [0.5]) if exact_median else {}
+    out = {}
+    for c in columns:
+        med = (medians[c] or [None])[0] if exact_median else row[f"{c}__median"]
+        out[c] = {"min": row[f"{c}__min"], "mean": row[f"{c}__mean"], "median": med}
+    return out
 
 
 def _fill(c: str, value) -> Column:

@@ -73,6 +73,25 @@ def label_correlation(df: DataFrame, label: str, features: Sequence[str]) -> Dat
                       F.coalesce(F.signum("r").cast("int"), F.lit(0)).alias("sign"))
 
 
+def correlations_with(df: DataFrame, label: str, features: Sequence[str]) -> dict[str, float | None]:
+    """Pearson r of every feature with the label, computed in long form.
+
+    Rows are unpivoted to (feature, value, label) and aggregated per feature,
+    so the plan stays small however wide the table is, and the partial
+    aggregates (a handful of sums per feature and task) are all that is
+    shuffled. Returns feature -> r (None when undefined).
+    """
+    if not features:
+        return {}
+    y = F.col(label).cast("double").alias("_y")
+    cells = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x"))
+                                for f in features])).alias("_e")
+    long = df.select(y, cells).select("_y", "_e.feature", "_e.x")
+    rows = long.groupBy("feature").agg(safe_corr(F.col("x"), F.col("_y")).alias("r")).collect()
+    found = {r["feature"]: r["r"] for r in rows}
+    return {f: found.get(f) for f in features}
+
+
 def class_histogram(df: DataFrame, feature: str, label: str, bins: int = 20) -> DataFrame:
     """Histogram of ``ln(x)`` per class over the shared range [min of class minima, min of class maxima]."""
     v = F.when(F.col(feature) > 0, F.log(F.col(feature).cast("double")))

@@ -122,3 +122,17 @@ def test_auto_impute_branches(spark):
     assert got == {"a": "keep", "b": "fill", "c": "fill", "d": "bin", "e": "drop"}
     assert "e" not in out.columns
     assert out.filter(F.col("b").isNull() | F.col("c").isNull()).count() == 0
+
+
+def test_exact_quantiles_bracketed_path_matches_numpy(spark):
+    from riskframe.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(3)
+    # Made-up values with many ties and a few nulls, to exercise the bracket search.
+    vals = np.round(rng.normal(size=30000) * 10, 1)
+    rows = [(float(v),) for v in vals] + [(None,)] * 5
+    df = spark.createDataFrame(rows, "x double").repartition(6)
+    probs = [0.0, 1 / 6, 0.5, 5 / 6, 1.0]
+    got = exact_quantiles(df, ["x"], probs, small_column=100)["x"]
+    assert got == pytest.approx(list(np.quantile(vals, probs)), abs=1e-9)
+    assert exact_quantiles(df, ["x"], probs)["x"] == pytest.approx(got, abs=1e-9)
