@@ -19,6 +19,7 @@ from riskframe.operators.profiling import numeric_columns
 from riskframe.operators.sampling import kfold_assign, train_test_split
 from riskframe.session import fresh_path, storage_root
 from riskframe.sources.catalog import register_table, write_table
+from riskframe.sources.csv import csv_scan_typed, csv_sink
 from riskframe.sources.models import load_model, save_model
 from riskframe.sources.tables import read_table
 
@@ -253,3 +254,18 @@ def select_by_importance(spark: SparkSession, base_dir: str, k: int = 30) -> Dat
     _, feats, counts = _importance_model(spark, base_dir)
     top = [r["feature"] for r in counts.orderBy(F.desc("splits"), F.asc("feature")).limit(k).collect()]
     return applicants(spark, base_dir).select(KEY, LABEL, *top)
+
+
+def csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The applicant table written as headed CSV and read back with its declared types.
+
+    The read fails on any malformed row, so a changed delivery is caught
+    before use; the rows read back equal the rows written.
+    """
+    a = applicants(spark, base_dir)
+    path = fresh_path(spark, "csv")
+    csv_sink(a, path)
+    return csv_scan_typed(spark, path, a.schema)
+
+
+CSV_ROUNDTRIP_SQL = "SELECT * FROM applicant"

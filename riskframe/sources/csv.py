@@ -18,10 +18,17 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV files under ``path``, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write ``df`` as headed CSV files under ``path``, replacing earlier output.
+
+    Leading and trailing white space is kept, nulls are written as empty
+    fields and empty strings as ``""``, so a typed read returns the same rows.
+    """
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))

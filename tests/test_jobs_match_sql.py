@@ -45,6 +45,7 @@ JOBS = [
     (loans.card_distinct_limits, loans.CARD_DISTINCT_LIMITS_SQL),
     (loans.instalment_slices, loans.INSTALMENT_SLICES_SQL),
     (scoring.register_party_table, scoring.REGISTER_PARTY_TABLE_SQL),
+    (scoring.csv_roundtrip, scoring.CSV_ROUNDTRIP_SQL),
     (scoring.standard_scale, scoring.STANDARD_SCALE_SQL),
     (scoring.batch_score, scoring.BATCH_SCORE_SQL),
     (scoring.applicant_roc_auc, scoring.ROC_AUC_SQL),
