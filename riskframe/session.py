@@ -65,28 +65,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per session).
+    """Make functions of this package usable in Python workers (``mapInPandas``, ``applyInPandas``).
 
-    Operators that run Python on executors (``mapInPandas``, ``applyInPandas``)
-    call this; the package folder is zipped and distributed with ``addPyFile``.
+    The package is registered with Spark's function serializer by value, so
+    the few helpers a task needs travel inside the task itself; executors need
+    no installed copy and no file is written anywhere.
     """
-    import os
-    import tempfile
-    import zipfile
+    from pyspark import cloudpickle
 
     import riskframe
 
-    conf_key = "spark.riskframe.shipped"
-    if spark.conf.get(conf_key, "false") == "true":
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(riskframe.__file__))
-    root = os.path.dirname(pkg_dir)
-    target = os.path.join(tempfile.mkdtemp(prefix="riskframe-pkg-"), "riskframe.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, root))
-    spark.sparkContext.addPyFile(target)
-    spark.conf.set(conf_key, "true")
+    if not getattr(riskframe, "_pickled_by_value", False):
+        cloudpickle.register_pickle_by_value(riskframe)
+        riskframe._pickled_by_value = True
