@@ -120,17 +120,19 @@ def split_counts(spark: SparkSession, model_dir: str, features: Sequence[str],
 
 
 def boost_with_patience(train: DataFrame, valid: DataFrame, features: Sequence[str], label: str,
-                        weight: str | None, patience: int = 50, max_rounds: int = 500, first_chunk: int = 160,
+                        weight: str | None, patience: int = 50, max_rounds: int = 500,
+                        first_chunk: int | None = None,
                         **params) -> tuple[PipelineModel, list[float], list[float], int]:
     """Boosted trees that stop ``patience`` rounds after the best validation loss.
 
     Spark's trees are grown deterministically from the seed, so a fit with more
     rounds repeats the trees of a shorter one. The model is fitted with
-    ``first_chunk`` rounds; if the stopping round is not reached by then it is
-    refitted once with ``max_rounds``. Returns the model, per-round train and
+    ``first_chunk`` rounds (default ``max_rounds``); if the stopping round is
+    not reached by then it is refitted once with ``max_rounds``, and if it
+    stops earlier the model is refitted with exactly that many rounds. Returns the model, per-round train and
     validation loss (weighted mean log loss), and the stopping round R.
     """
-    rounds = min(first_chunk, max_rounds)
+    rounds = min(first_chunk or max_rounds, max_rounds)
     while True:
         model = fit_chain(train, features, gbt(label, weight, max_iter=rounds, **params))
         booster, vec = model.stages[-1], model.stages[0]
