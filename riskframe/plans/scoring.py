@@ -21,6 +21,7 @@ from riskframe.session import fresh_path, storage_root
 from riskframe.sources.catalog import register_table, write_table
 from riskframe.sources.csv import csv_scan_typed, csv_sink
 from riskframe.sources.models import load_model, save_model
+from riskframe.sources.schemas import APPLICANT
 from riskframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -106,8 +107,13 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def register_party_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Register the applicant table as ``party_guest.applicant`` in 10 partitions and read it back."""
-    stored = register_table(spark, applicants(spark, base_dir), "party_guest", "applicant", partitions=10)
+    """Register the applicant table as ``party_guest.applicant`` in 10 partitions and read it back.
+
+    The raw file is read with the declared applicant schema, so a delivery
+    with a changed column type fails here instead of in a later job.
+    """
+    raw = read_table(spark, base_dir, "applicant", APPLICANT)
+    stored = register_table(spark, raw, "party_guest", "applicant", partitions=10)
     return stored.select(KEY, LABEL, "amt_income_total", "amt_credit")
 
 

@@ -40,6 +40,21 @@ SCORE_REQUEST = _struct(
     ("received_at", TimestampNTZType()), ("payload", StringType()),
 )
 
+# Applicants: key, default label, contract and personal attributes, amounts, day offsets and scores.
+APPLICANT = _struct(
+    ("sk_id_curr", LongType()), ("target", IntegerType()), ("name_contract_type", StringType()),
+    ("code_gender", StringType()), ("flag_own_car", StringType()), ("flag_own_realty", StringType()),
+    ("cnt_children", IntegerType()), ("amt_income_total", DoubleType()), ("amt_credit", DoubleType()),
+    ("amt_annuity", DoubleType()), ("amt_goods_price", DoubleType()), ("name_type_suite", StringType()),
+    ("name_income_type", StringType()), ("name_education_type", StringType()),
+    ("name_family_status", StringType()), ("name_housing_type", StringType()), ("days_birth", IntegerType()),
+    ("days_employed", LongType()), ("own_car_age", DoubleType()), ("occupation_type", StringType()),
+    ("weekday_appr_process_start", StringType()), ("hour_appr_process_start", IntegerType()),
+    ("organization_type", StringType()), ("ext_source_1", DoubleType()), ("ext_source_2", DoubleType()),
+    ("ext_source_3", DoubleType()), ("fondkapremont_mode", StringType()), ("housetype_mode", StringType()),
+    ("wallsmaterial_mode", StringType()), ("emergencystate_mode", StringType()),
+)
+
 DECLARED = {
     "user_info": USER_INFO,
     "bill_detail": BILL_DETAIL,
