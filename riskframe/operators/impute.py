@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from riskframe.operators.quantiles import exact_quantiles
+from riskframe.operators.quantiles import exact_quantiles, grouped_exact_quantiles
 from riskframe.session import ship_package
 
 
@@ -71,7 +71,9 @@ def approx_median_fill(df: DataFrame, column: str, rank_error: float = 0.001) ->
 def group_fills(df: DataFrame, column: str, group: str) -> DataFrame:
     """Add ``half_min``, ``group_mean`` and ``group_median``: the group's statistic, else the table mean."""
     x = F.col(column).cast("double")
-    stats = df.groupBy(group).agg(F.min(x).alias("_gmin"), F.avg(x).alias("_gmean"), F.median(x).alias("_gmed"))
+    stats = df.groupBy(group).agg(F.min(x).alias("_gmin"), F.avg(x).alias("_gmean")).join(
+        grouped_exact_quantiles(df, [group], column, [0.5]).select(group, F.col("q")[0].alias("_gmed")),
+        group, "left")
     table_mean = df.agg(F.avg(x)).first()[0]
     m = F.lit(table_mean).cast("double")
     out = df.join(stats, group, "left")

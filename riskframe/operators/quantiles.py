@@ -89,3 +89,57 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             qs.append(_interpolate(0, inside, below, h))
         out[r["feature"]] = qs
     return out
+
+
+GROUP_SMALL = 1 << 20
+
+
+def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                            output: str = "q", small_group: int = GROUP_SMALL,
+                            accuracy: int = 1 << 16) -> DataFrame:
+    """Per group, the linearly interpolated quantiles of ``value`` at ``probs`` (an array column).
+
+    An exact percentile aggregate holds every value of a group in one task,
+    so a hot group (say a third of all rows) would sit in one task. Here:
+
+    * groups are counted and sketched (``percentile_approx``) with partial
+      aggregation, which is bounded per task whatever the skew;
+    * groups of at most ``small_group`` values take the exact percentile
+      directly, after the rows of large groups are removed by a broadcast
+      anti join (no shuffle of a hot group's rows);
+    * large groups (at most rows / ``small_group`` of them, a bounded
+      broadcast) count the values below each sketch bracket and collect only
+      the values inside it; the order statistics are read from the sorted
+      bracket.
+
+    Groups with no non-null value are absent.
+    """
+    keys, probs = list(keys), [float(p) for p in probs]
+    rows = df.select(*keys, F.col(value).cast("double").alias("_x")).filter(
+        F.col("_x").isNotNull() & ~F.isnan("_x"))
+    delta = 2.0 / accuracy
+    edges = []
+    for p in probs:
+        edges += [max(0.0, p - delta), min(1.0, p + delta)]
+    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                    F.percentile_approx("_x", edges, accuracy).alias("_b"))
+    large = F.broadcast(stats.filter(F.col("_n") > small_group))
+    small = rows.join(large.select(*keys), keys, "left_anti").groupBy(*keys).agg(
+        F.percentile("_x", F.lit(probs)).alias(output))
+    aggs = []
+    for i in range(len(probs)):
+        lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
+        aggs += [F.count_if(F.col("_x") < lo).alias(f"_below{i}"),
+                 F.array_sort(F.collect_list(F.when((F.col("_x") >= lo) & (F.col("_x") <= hi), F.col("_x"))))
+                 .alias(f"_in{i}")]
+    bracketed = rows.join(large, keys, "inner").groupBy(*keys, "_n").agg(*aggs)
+    qs = []
+    for i, p in enumerate(probs):
+        h = (F.col("_n") - 1) * F.lit(p)
+        k = F.floor(h)
+        pos = k - F.col(f"_below{i}")
+        a = F.element_at(F.col(f"_in{i}"), (pos + 1).cast("int"))
+        b = F.element_at(F.col(f"_in{i}"), F.least(pos + 2, F.size(f"_in{i}")).cast("int"))
+        qs.append(F.when(h == k, a).otherwise(a + (b - a) * (h - k)))
+    big = bracketed.select(*keys, F.array(*qs).alias(output))
+    return small.unionByName(big)

@@ -13,6 +13,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.operators.quantiles import grouped_exact_quantiles
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -58,16 +60,44 @@ def stat_columns(measures: Sequence[str] | Mapping[str, Column], stats: Sequence
     return out
 
 
+def group_medians(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
+                  name: Callable[[str], str] = lambda m: f"{m}_median") -> DataFrame:
+    """Exact median of each measure per group, one row per group with a value in any measure.
+
+    Measures are unpivoted and handed to
+    :func:`riskframe.operators.quantiles.grouped_exact_quantiles`, which
+    never holds a hot group's values in one task.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(m).alias("_m"), F.col(m).cast("double").alias("_v"))
+                                for m in measures])).alias("_e")
+    long = df.select(*keys, cells).select(*keys, "_e._m", "_e._v")
+    q = grouped_exact_quantiles(long, list(keys) + ["_m"], "_v", [0.5])
+    return q.groupBy(*keys).agg(*[F.max(F.when(F.col("_m") == F.lit(m), F.col("q")[0])).alias(name(m))
+                                  for m in measures])
+
+
 def numeric_profile(df: DataFrame, key: str | Sequence[str], measures: Sequence[str],
                     stats: Sequence[str] = ("sum", "mean", "median", "min", "max", "std"),
                     count_col: tuple[str, str] | None = None) -> DataFrame:
-    """Per-entity statistics of numeric measures, named ``<measure>_<stat>``."""
+    """Per-entity statistics of numeric measures, named ``<measure>_<stat>``.
+
+    Medians come from :func:`group_medians` and are joined back on the key
+    (one row per key on both sides); the other statistics are one partial
+    aggregate.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     aggs = []
     if count_col:
         aggs.append(F.count(count_col[0]).alias(count_col[1]))
-    aggs += stat_columns(measures, stats)
-    return df.groupBy(*keys).agg(*aggs)
+    aggs += stat_columns(measures, [s for s in stats if s != "median"])
+    out = df.groupBy(*keys).agg(*aggs)
+    if "median" in stats:
+        out = out.join(group_medians(df, keys, measures), keys, "left")
+    order = list(keys)
+    if count_col:
+        order.append(count_col[1])
+    order += [f"{m}_{s}" for m in measures for s in stats]
+    return out.select(*order)
 
 
 def fit_domain(df: DataFrame, columns: Sequence[str], trim: bool = False) -> dict[str, list]:

@@ -136,3 +136,20 @@ def test_exact_quantiles_bracketed_path_matches_numpy(spark):
     got = exact_quantiles(df, ["x"], probs, small_column=100)["x"]
     assert got == pytest.approx(list(np.quantile(vals, probs)), abs=1e-9)
     assert exact_quantiles(df, ["x"], probs)["x"] == pytest.approx(got, abs=1e-9)
+
+
+def test_grouped_quantiles_large_group_path(spark):
+    from riskframe.operators.quantiles import grouped_exact_quantiles
+
+    rng = np.random.default_rng(5)
+    # A made-up hot group of 20,000 values with ties beside small groups.
+    hot = np.round(rng.exponential(size=20000) * 100, 0)
+    rows = [(0, float(v)) for v in hot] + [(g, float(g * 10 + j)) for g in range(1, 6) for j in range(g + 1)]
+    rows += [(6, None)]
+    df = spark.createDataFrame(rows, "k int, x double").repartition(5)
+    probs = [0.25, 0.5, 0.75]
+    got = {r["k"]: r["q"] for r in grouped_exact_quantiles(df, ["k"], "x", probs, small_group=1000).collect()}
+    assert 6 not in got
+    assert got[0] == pytest.approx(list(np.quantile(hot, probs)), abs=1e-9)
+    for g in range(1, 6):
+        assert got[g] == pytest.approx(list(np.quantile([g * 10 + j for j in range(g + 1)], probs)), abs=1e-9)
