@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.operators.impute import column_stats
 from riskframe.operators.metrics import classification_metrics, loss_metrics, roc_auc
 from riskframe.operators.models import (
-    StandardScaling, assemble, boost_with_patience, fit_chain, gbt, logistic, positive_probability,
+    StandardScaling, assemble, boost_with_patience, fit_chain, logistic, positive_probability,
     positive_weight, split_counts,
 )
 from riskframe.operators.profiling import numeric_columns

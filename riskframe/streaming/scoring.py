@@ -12,8 +12,6 @@ payloads are also copied to a quarantine folder.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
@@ -102,10 +100,6 @@ def stream_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return earliest_per_request(spark.read.parquet(f"{root}/results"))
 
 
-def sigmoid(z: float) -> float:
-    return 1.0 / (1.0 + math.exp(-z))
-
-
 STREAM_SCORE_SQL = """
 WITH r AS (SELECT * FROM score_request QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1),
 p AS (SELECT request_id, received_at, json_valid(payload) AS ok,
