@@ -93,8 +93,28 @@ def mlp(label: str, inputs: int, hidden: int = 32, max_iter: int = 20, step: flo
                                           blockSize=128)
 
 
+TASK_BYTES = 128 << 20
+
+
+def right_sized(df: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Merge partitions (no shuffle) so each holds about ``task_bytes`` by the optimizer's estimate.
+
+    Iterative learners run one job per tree level or step over the same
+    rows; on a small table most of that time is task overhead of nearly
+    empty partitions. Large tables keep their partitioning.
+    """
+    try:
+        raw = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = raw if isinstance(raw, int) else int(raw.toString())
+    except Exception:
+        return df
+    want = max(1, -(-size // task_bytes))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+
+
 def fit_chain(df: DataFrame, features: Sequence[str], estimator) -> PipelineModel:
-    return Pipeline(stages=[assemble(features), estimator]).fit(df)
+    """Assemble the feature vector and fit ``estimator`` on right-sized partitions."""
+    return Pipeline(stages=[assemble(features), estimator]).fit(right_sized(df))
 
 
 def positive_weight(label: str, weight: float) -> Column:

@@ -41,7 +41,8 @@ def bucket_bits_for(df: DataFrame, minimum: int = BUCKET_BITS, maximum: int = MA
     import math
 
     try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        raw = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = raw if isinstance(raw, int) else int(raw.toString())
     except Exception:
         return minimum
     need = math.ceil(math.log2(max(size, 1) / BUCKET_BYTES)) if size > BUCKET_BYTES else 0
