@@ -102,15 +102,15 @@ def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, prob
     An exact percentile aggregate holds every value of a group in one task,
     so a hot group (say a third of all rows) would sit in one task. Here:
 
-    * groups are counted and sketched (``percentile_approx``) with partial
-      aggregation, which is bounded per task whatever the skew;
+    * groups are counted with partial aggregation, which is bounded per task
+      whatever the skew;
     * groups of at most ``small_group`` values take the exact percentile
       directly, after the rows of large groups are removed by a broadcast
       anti join (no shuffle of a hot group's rows);
     * large groups (at most rows / ``small_group`` of them, a bounded
-      broadcast) count the values below each sketch bracket and collect only
-      the values inside it; the order statistics are read from the sorted
-      bracket.
+      broadcast) are sketched (``percentile_approx``, combined map-side), then
+      count the values below each sketch bracket and collect only the values
+      inside it; the order statistics are read from the sorted bracket.
 
     Groups with no non-null value are absent.
     """
@@ -121,11 +121,13 @@ def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, prob
     edges = []
     for p in probs:
         edges += [max(0.0, p - delta), min(1.0, p + delta)]
-    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
-                                    F.percentile_approx("_x", edges, accuracy).alias("_b"))
-    large = F.broadcast(stats.filter(F.col("_n") > small_group))
-    small = rows.join(large.select(*keys), keys, "left_anti").groupBy(*keys).agg(
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    large_keys = F.broadcast(counts.filter(F.col("_n") > small_group))
+    small = rows.join(large_keys.select(*keys), keys, "left_anti").groupBy(*keys).agg(
         F.percentile("_x", F.lit(probs)).alias(output))
+    large_rows = rows.join(large_keys, keys, "inner")
+    sketches = large_rows.groupBy(*keys, "_n").agg(F.percentile_approx("_x", edges, accuracy).alias("_b"))
+    large = F.broadcast(sketches)
     aggs = []
     for i in range(len(probs)):
         lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
