@@ -153,3 +153,20 @@ def test_grouped_quantiles_large_group_path(spark):
     assert got[0] == pytest.approx(list(np.quantile(hot, probs)), abs=1e-9)
     for g in range(1, 6):
         assert got[g] == pytest.approx(list(np.quantile([g * 10 + j for j in range(g + 1)], probs)), abs=1e-9)
+
+
+def test_chimerge_coarsens_only_above_the_value_limit(spark):
+    from riskframe.operators.binning import chimerge_intervals
+
+    rng = np.random.default_rng(11)
+    # Made-up amounts with a label that depends on them.
+    x = np.round(rng.uniform(0, 1000, size=3000), 3)
+    y = (rng.uniform(size=3000) < x / 1000).astype(int)
+    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(x, y)], "x double, y int")
+    exact = chimerge_intervals(df, ["x"], "y").orderBy("upper").collect()
+    coarse = chimerge_intervals(df, ["x"], "y", max_values=200).orderBy("upper").collect()
+    for rows in (exact, coarse):
+        assert sum(r["flag_0"] + r["flag_1"] for r in rows) == 3000
+        assert set(r["upper"] for r in rows) <= set(x.tolist())
+        assert 1 <= len(rows) <= 10
+    assert [r["upper"] for r in exact] == sorted(r["upper"] for r in exact)
