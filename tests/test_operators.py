@@ -170,3 +170,26 @@ def test_chimerge_coarsens_only_above_the_value_limit(spark):
         assert set(r["upper"] for r in rows) <= set(x.tolist())
         assert 1 <= len(rows) <= 10
     assert [r["upper"] for r in exact] == sorted(r["upper"] for r in exact)
+
+
+def test_typed_csv_read_fails_on_malformed_rows(spark, tmp_path):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from riskframe.sources.csv import csv_scan_typed
+
+    path = tmp_path / "bad.csv"
+    # Made-up rows; the second amount is not a number.
+    path.write_text("uid,amount\n1,2.5\n2,abc\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        csv_scan_typed(spark, str(path), "uid long, amount double").collect()
+
+
+def test_positional_read_rejects_changed_types(spark, tmp_path):
+    from riskframe.sources.schemas import BROWSE_HISTORY
+    from riskframe.sources.tables import read_positional
+
+    path = str(tmp_path / "browse")
+    spark.createDataFrame([(1, 2, "x", 3)], "a long, b long, c string, d int").write.parquet(path)
+    with pytest.raises(ValueError):
+        read_positional(spark, path, BROWSE_HISTORY)
