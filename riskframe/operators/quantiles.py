@@ -103,7 +103,8 @@ def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, prob
     so a hot group (say a third of all rows) would sit in one task. Here:
 
     * groups are counted with partial aggregation, which is bounded per task
-      whatever the skew;
+      whatever the skew, and the large ones (at most rows / ``small_group``)
+      are fetched; when there are none, one exact aggregate is all that runs;
     * groups of at most ``small_group`` values take the exact percentile
       directly, after the rows of large groups are removed by a broadcast
       anti join (no shuffle of a hot group's rows);
@@ -122,9 +123,14 @@ def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, prob
     for p in probs:
         edges += [max(0.0, p - delta), min(1.0, p + delta)]
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    large_keys = F.broadcast(counts.filter(F.col("_n") > small_group))
-    small = rows.join(large_keys.select(*keys), keys, "left_anti").groupBy(*keys).agg(
-        F.percentile("_x", F.lit(probs)).alias(output))
+    # At most rows / small_group large groups: a bounded list, fetched once.
+    found = counts.filter(F.col("_n") > small_group).collect()
+    exact = F.percentile("_x", F.lit(probs)).alias(output)
+    if not found:
+        return rows.groupBy(*keys).agg(exact)
+    spark = df.sparkSession
+    large_keys = F.broadcast(spark.createDataFrame(found, counts.schema))
+    small = rows.join(large_keys.select(*keys), keys, "left_anti").groupBy(*keys).agg(exact)
     large_rows = rows.join(large_keys, keys, "inner")
     sketches = large_rows.groupBy(*keys, "_n").agg(F.percentile_approx("_x", edges, accuracy).alias("_b"))
     large = F.broadcast(sketches)
