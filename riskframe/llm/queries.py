@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import decontamination, fingerprints, line_dedup, near_duplicates, packing, suffix_dedup
+from riskframe.llm import (decontamination, fingerprints, html_text, languages, line_dedup, near_duplicates, packing, quality, suffix_dedup,
+                           toxicity)
 from riskframe.sources.tables import read_table
 
 
@@ -57,3 +58,43 @@ def repeated_strings_removed(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes from earlier documents."""
     kept = suffix_dedup.remove_repeats(read_table(spark, base, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fold(parts: int) -> Column:
+    """Stable part of a document, from 0 on, that decides what a model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, base: str) -> toxicity.Model:
+    """Markers learned from two thirds of the labelled documents."""
+    labels = read_table(spark, base, "labels").where(fold(3) != 1).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.fit(docs, labels)
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document; a score of 0.7 or more is predicted toxic."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(spark, docs, base))
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document, learned from trusted and unlabelled ones; 0.7 or more is predicted good."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    trusted = read_table(spark, base, "labels").where((fold(4) != 2) & (F.col("quality") == 1)).select("doc_id")
+    scored = quality.score(docs, quality.fit(docs.where(fold(4) != 2), trusted))
+    return scored.select("doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Main language of every document, learned from two thirds of those whose language is known."""
+    docs = read_table(spark, base, "documents")
+    model = languages.fit(docs.where(fold(3) != 1))
+    found = languages.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_text.main_text(read_table(spark, base, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
