@@ -96,7 +96,8 @@ def with_next_text(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     """
     spark = docs.sparkSession
     ship_package(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Several ranges a task even out how many of them meet in one.
+    n = partitions or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.withColumn(text_col, F.coalesce(text_col, F.lit("")))
     low = docs.agg(F.min(id_col)).first()[0]
     key = F.coalesce(F.col(id_col), F.lit((low or 0) - 1))
