@@ -38,7 +38,7 @@ PLACE = np.uint64((1 << 28) - 1)
 CONTEXT_BITS = np.uint64(36)
 LAST_ID = np.iinfo(np.int64).max
 
-ANSWERS = "block int, kind int, keys binary, docs binary, marks binary"
+ANSWERS = "block int, keys binary, docs binary, marks binary"
 CONTEXTS = "route int, block int, key long, doc long, lead int, windows int, bytes binary"
 
 
@@ -121,21 +121,18 @@ def index(length: int, routes: int):
     return run
 
 
-def answers(rows: list[tuple]) -> pa.Table:
-    """Answer rows (block, kind, keys, docs, marks) from arrays."""
-    packed = [(b, kind, planes(k), planes(d), planes(m)) for b, kind, k, d, m in rows]
-    types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-    columns = list(zip(*packed)) or [[]] * 5
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["block", "kind", "keys", "docs", "marks"])
+#: Marks of answers: a smaller document has the context, or the context is asked for. Other marks
+#: are sets of shared windows, one bit each.
+KNOWN, WANTED = -1, -2
 
 
-def by_block(block: np.ndarray, kind: int, keys: np.ndarray, docs: np.ndarray, marks: np.ndarray) -> list[tuple]:
+def answers(block: np.ndarray, keys: np.ndarray, docs: np.ndarray, marks: np.ndarray) -> pa.Table:
+    """One row for each block that gets answers."""
     order = np.argsort(block, kind="stable")
     names, cuts = np.unique(block[order], return_index=True)
-    return [(int(b), kind, keys[part], docs[part], marks[part]) for b, part in zip(names, np.split(order, cuts[1:]))] if len(names) else []
-
-
-KNOWN, WANTED, SHARED = 0, 1, 2
+    parts = np.split(order, cuts[1:]) if len(names) else []
+    columns = [pa.array([planes(x[part]) for part in parts], pa.binary()) for x in (keys, docs, marks)]
+    return pa.table([pa.array(names, pa.int32()), *columns], ["block", "keys", "docs", "marks"])
 
 
 def match(table: pa.Table) -> pa.Table:
@@ -149,20 +146,18 @@ def match(table: pa.Table) -> pa.Table:
     head = np.append(True, keys[1:] != keys[:-1])
     low = docs[head][np.cumsum(head) - 1]
     later = docs > low
-    rows = by_block(block[later], KNOWN, keys[later], low[later], low[later])
     name, owner = keys[head] >> CONTEXT_BITS, docs[head]
     cut = np.flatnonzero(np.append(True, name[1:] != name[:-1]))
     differ = np.repeat(np.minimum.reduceat(owner, cut) < np.maximum.reduceat(owner, cut), np.diff(np.append(cut, len(name))))
-    rows += by_block(block[head][differ], WANTED, keys[head][differ], owner[differ], owner[differ])
-    return answers(rows)
+    marks = np.repeat([KNOWN, WANTED], [later.sum(), differ.sum()])
+    return answers(np.append(block[later], block[head][differ]), np.append(keys[later], keys[head][differ]),
+                   np.append(low[later], owner[differ]), marks)
 
 
-def answered(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, documents and marks of all answers of a kind, in the order of the keys."""
-    rows = [r for r in table.select(["kind", "keys", "docs", "marks"]).to_pylist() if r["kind"] == kind]
-    if not rows:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    keys, docs, marks = (np.concatenate([unplanes(r[c]) for r in rows]) for c in ("keys", "docs", "marks"))
+def answered(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, documents and marks of all answers to a block, in the order of the keys."""
+    keys, docs, marks = (np.concatenate([np.zeros(0, np.int64), *(unplanes(x.as_buffer()) for x in table.column(c))])
+                         for c in ("keys", "docs", "marks"))
     order = np.lexsort((docs, keys.view(np.uint64)))
     return keys.view(np.uint64)[order], docs[order], marks[order]
 
@@ -179,7 +174,8 @@ def contexts(length: int, routes: int):
     """Step 2, in a block: the contexts it was asked for."""
 
     def run(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
-        wanted, owner, _ = answered(told, WANTED)
+        wanted, owner, marks = answered(told)
+        wanted, owner = wanted[marks == WANTED], owner[marks == WANTED]
         out = []
         for data, _, ids, s in sampled(table, length, routes) if len(wanted) and len(table) else []:
             hit = np.flatnonzero(found_in(s.key, ids[s.doc], wanted, owner)[0])
@@ -306,7 +302,7 @@ def shared_windows(length: int):
             marks[order[part[shared]]] |= np.int64(1) << (lead[order[part[shared]]] - back)
         keep = marks != 0
         keys = np.asarray(table.column("key").combine_chunks())
-        return answers(by_block(block[keep], SHARED, keys[keep], doc[keep], marks[keep]))
+        return answers(block[keep], keys[keep], doc[keep], marks[keep])
 
     return run
 
@@ -316,9 +312,9 @@ def cut(length: int, routes: int):
 
     def run(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         out = {c: [] for c in ("row", "n_bytes", "n_removed", "n_spans", "kept")}
-        known, low, _ = answered(told, KNOWN)
-        known, low = smallest(known, low)
-        shared, owner, marks = answered(told, SHARED)
+        keys, docs, marks = answered(told)
+        known, low = smallest(keys[marks == KNOWN], docs[marks == KNOWN])
+        shared, owner, marks = keys[marks > 0], docs[marks > 0], marks[marks > 0]
         parts = list(sampled(table, length, routes))
         here = smallest(np.concatenate([s.key for *_, s in parts]), np.concatenate([ids[s.doc] for _, _, ids, s in parts])) if parts else None
         for data, offsets, ids, s in parts:
