@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.session import ship_package
+from riskframe.session import cut_lineage, ship_package
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
@@ -40,6 +40,8 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "bann
          "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social",
          "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 MAIN, ASIDE_ZONE, OPEN = 0, 1, 2
+#: More large hosts than this are joined by a shuffle in place of a broadcast.
+BROADCAST_HOSTS = 500_000
 
 
 def is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -147,7 +149,8 @@ def main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url"
     ship_package(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    groups = pages.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups"))
+    groups = cut_lineage(pages.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups")).where("groups > 1"))
+    groups = F.broadcast(groups) if groups.count() <= BROADCAST_HOSTS else groups
 
     def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -177,6 +180,8 @@ def main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url"
         return pd.DataFrame({"id": frame["id"], "url": frame["url"], "text": out})
 
     read = pages.mapInPandas(blocks, "id long, url string, host string, zones array<int>, texts array<string>")
-    dealt = read.join(groups, "host").withColumn("part", F.pmod(F.xxhash64("id", "url"), F.col("groups")))
-    found = dealt.groupBy("host", "part").applyInPandas(decide, "id long, url string, text string")
+    # One key of host and part: a large host's groups then go to different tasks.
+    part = F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1)))
+    dealt = read.join(groups, "host", "left").select("id", "url", "zones", "texts", F.xxhash64("host", part).alias("part"))
+    found = dealt.groupBy("part").applyInPandas(decide, "id long, url string, text string")
     return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")

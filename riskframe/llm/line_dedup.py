@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.session import cut_lineage
+
+#: Boilerplate of more bytes than this is joined by a shuffle in place of a broadcast.
+BROADCAST_BYTES = 64 << 20
+
 
 def boilerplate_lines(docs: DataFrame, *, host_col: str = "source", text_col: str = "text", ratio: float = 0.1,
                       min_pages: int = 10) -> DataFrame:
@@ -37,7 +42,9 @@ def drop_boilerplate_lines(docs: DataFrame, *, host_col: str = "source", text_co
     host. Null text stays null with 0 lines; blank lines are never removed.
     Other columns pass through, but for the two added names.
     """
-    found = boilerplate_lines(docs, host_col=host_col, text_col=text_col, ratio=ratio, min_pages=min_pages)
+    found = cut_lineage(boilerplate_lines(docs, host_col=host_col, text_col=text_col, ratio=ratio, min_pages=min_pages))
+    size = found.agg(F.sum(8 * F.size("lines") + F.length("host"))).first()[0] or 0
+    found = F.broadcast(found) if size <= BROADCAST_BYTES else found
     all_lines = F.split(text_col, "\n", -1)
     kept = F.filter("_all", lambda line: ~F.array_contains("_lines", F.xxhash64(line)))
     joined = (docs.withColumn("_host", F.coalesce(host_col, F.lit("")))
