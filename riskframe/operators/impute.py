@@ -188,8 +188,12 @@ def knn_fill(df: DataFrame, key: str, targets: Sequence[str], predictors: Sequen
                     idx = np.flatnonzero(miss)
                     for s in range(0, len(idx), block_rows):
                         part = idx[s:s + block_rows]
-                        diff = x[part][:, None, :] - dx[None, :, :]
-                        dist = np.sqrt((diff * diff).sum(axis=2))
+                        # One predictor at a time: memory is rows x donors, whatever the number of predictors.
+                        dist = np.zeros((len(part), len(dx)))
+                        for column in range(dx.shape[1]):
+                            diff = np.subtract.outer(x[part, column], dx[:, column])
+                            dist += np.multiply(diff, diff, out=diff)
+                        np.sqrt(dist, out=dist)
                         vals[part] = _knn_values(dist, dv, dk, min(k, len(dv)))
                 res[f"{t}{suffix}"] = vals
             yield res

@@ -139,11 +139,22 @@ def split_counts(spark: SparkSession, model_dir: str, features: Sequence[str],
     return counted.select(F.element_at(names, F.col("_i")).alias("feature"), F.col("splits").cast("long"))
 
 
+def stopping_round(losses: Sequence[float], patience: int) -> int | None:
+    """First round at which the best loss so far is ``patience`` rounds old; None if there is none."""
+    best = 0
+    for i, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = i
+        elif i - best >= patience:
+            return i + 1
+    return None
+
+
 def boost_with_patience(train: DataFrame, valid: DataFrame, features: Sequence[str], label: str,
                         weight: str | None, patience: int = 50, max_rounds: int = 500,
                         first_chunk: int | None = None,
                         **params) -> tuple[PipelineModel, list[float], list[float], int]:
-    """Boosted trees that stop ``patience`` rounds after the best validation loss.
+    """Boosted trees that stop at the first round whose best validation loss is ``patience`` rounds old.
 
     Spark's trees are grown deterministically from the seed, so a fit with more
     rounds repeats the trees of a shorter one. The model is fitted with
@@ -159,8 +170,7 @@ def boost_with_patience(train: DataFrame, valid: DataFrame, features: Sequence[s
         # Spark's logistic loss is twice the mean log loss.
         tr = [x / 2 for x in booster.evaluateEachIteration(vec.transform(train))]
         va = [x / 2 for x in booster.evaluateEachIteration(vec.transform(valid))]
-        best = min(range(len(va)), key=lambda i: (va[i], i)) + 1
-        stop = min(best + patience, max_rounds)
+        stop = stopping_round(va, patience) or max_rounds
         if stop == len(va):
             return model, tr, va, stop
         if stop < len(va):

@@ -111,7 +111,8 @@ def running_sum(df: DataFrame, order_col: str, value_cols: Sequence[str], bucket
 
     probs = [i / buckets for i in range(1, buckets)]
     edges = sorted(set(float(e) for e in df.approxQuantile(order_col, probs, 1.0 / buckets)))
-    splits = [float("-inf")] + edges + [float("inf")]
+    # The bucketizer needs one edge, also when there are no rows.
+    splits = [float("-inf")] + (edges or [0.0]) + [float("inf")]
     keyed = Bucketizer(splits=splits, inputCol=order_col, outputCol="_b").transform(df)
     w = Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = keyed.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"_{c}_in") for c in value_cols])

@@ -10,9 +10,9 @@ column. Here the columns are unpivoted to (feature, value) rows and:
 3. otherwise an approximate quantile sketch (rank error ``n / accuracy``, with
    the accuracy grown with ``n``) gives, for each wanted probability, a value
    bracket that must contain the wanted ranks; one more pass counts the values
-   below each bracket and collects the values inside it (about
-   ``4 n / accuracy`` values, a bounded list), and the exact order statistics
-   are read from the sorted bracket.
+   below each bracket and collects the distinct values inside it with their
+   counts (at most about ``4 n / accuracy`` entries, however many rows tie),
+   and the exact order statistics are read from the sorted bracket.
 
 The result is the linearly interpolated quantile, the same as an exact
 percentile aggregate.
@@ -20,6 +20,8 @@ percentile aggregate.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -38,12 +40,13 @@ def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.filter(F.col("x").isNotNull() & ~F.isnan("x"))
 
 
-def _interpolate(lo_rank: int, values: list[float], below: int, h: float) -> float:
+def _interpolate(ends: list[int], values: list[float], h: float) -> float:
+    """Value at rank ``h`` of sorted distinct values whose last ranks plus one are ``ends``."""
     k = math.floor(h)
-    a = values[k - below]
+    a = values[bisect.bisect_right(ends, k)]
     if h == k:
         return a
-    b = values[k + 1 - below]
+    b = values[bisect.bisect_right(ends, k + 1)]
     return a + (b - a) * (h - k)
 
 
@@ -71,22 +74,23 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         edges += [max(0.0, p - delta), min(1.0, p + delta)]
     brackets = long.groupBy("feature").agg(F.percentile_approx("x", edges, accuracy).alias("_b"))
     # One row per column: broadcast to every task.
-    joined = long.join(F.broadcast(brackets), "feature")
+    joined = long.groupBy("feature", "x").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(brackets), "feature")
     aggs = []
     for i in range(len(probs)):
         lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-        aggs += [F.count_if(F.col("x") < lo).alias(f"below{i}"),
-                 F.array_sort(F.collect_list(F.when((F.col("x") >= lo) & (F.col("x") <= hi), F.col("x"))))
+        aggs += [F.coalesce(F.sum(F.when(F.col("x") < lo, F.col("n"))), F.lit(0)).alias(f"below{i}"),
+                 F.array_sort(F.collect_list(F.when((F.col("x") >= lo) & (F.col("x") <= hi), F.struct("x", "n"))))
                  .alias(f"inside{i}")]
     for r in joined.groupBy("feature").agg(*aggs).collect():
         n = counts[r["feature"]]
         qs = []
         for i, p in enumerate(probs):
-            below, inside = r[f"below{i}"], list(r[f"inside{i}"])
+            below, inside = r[f"below{i}"], r[f"inside{i}"]
+            ends = list(itertools.accumulate((v["n"] for v in inside), initial=below))[1:]
             h = (n - 1) * p
-            if not (below <= math.floor(h) and math.ceil(h) < below + len(inside)):
+            if not (below <= math.floor(h) and math.ceil(h) < (ends or [below])[-1]):
                 raise RuntimeError(f"quantile bracket of {r['feature']} at {p} missed its ranks")
-            qs.append(_interpolate(0, inside, below, h))
+            qs.append(_interpolate(ends, [v["x"] for v in inside], h))
         out[r["feature"]] = qs
     return out
 

@@ -198,26 +198,17 @@ def guest_block(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def loan_history_block(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per applicant: counts, sums and means of bureau amounts, earlier-application amounts and payments."""
-    bureau = read_table(spark, base_dir, "bureau_credit").groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("bureau_rows"),
-        F.coalesce(F.sum("amt_credit_sum"), F.lit(0.0)).alias("bureau_credit_sum"),
-        F.avg("amt_credit_sum").alias("bureau_credit_mean"),
-        F.coalesce(F.sum("amt_credit_sum_debt"), F.lit(0.0)).alias("bureau_debt_sum"),
-        F.avg("amt_credit_sum_debt").alias("bureau_debt_mean"))
-    prior = read_table(spark, base_dir, "prior_application").groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("prior_rows"),
-        F.coalesce(F.sum("amt_application"), F.lit(0.0)).alias("prior_application_sum"),
-        F.avg("amt_application").alias("prior_application_mean"),
-        F.coalesce(F.sum("amt_credit"), F.lit(0.0)).alias("prior_credit_sum"),
-        F.avg("amt_credit").alias("prior_credit_mean"))
-    ip = read_table(spark, base_dir, "instalment_payment")
+    def block(table: DataFrame, name: str) -> DataFrame:
+        amounts = [c for c in table.columns if c.startswith("amt_") or c == "late_days"]
+        return table.groupBy(KEY).agg(
+            F.count(F.lit(1)).alias(f"{name}_rows"),
+            *[F.coalesce(F.sum(c), F.lit(0.0)).alias(f"{name}_{c}_sum") for c in amounts],
+            *[F.avg(c).alias(f"{name}_{c}_mean") for c in amounts])
+
+    bureau = block(read_table(spark, base_dir, "bureau_credit"), "bureau")
+    prior = block(read_table(spark, base_dir, "prior_application"), "prior")
     late = F.col("days_entry_payment") - F.col("days_instalment")
-    pay = ip.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("payment_rows"),
-        F.coalesce(F.sum("amt_payment"), F.lit(0.0)).alias("payment_sum"),
-        F.avg("amt_payment").alias("payment_mean"),
-        F.coalesce(F.sum(late), F.lit(0.0)).alias("late_days_sum"),
-        F.avg(late).alias("late_days_mean"))
+    pay = block(read_table(spark, base_dir, "instalment_payment").withColumn("late_days", late), "payment")
     return bureau.join(prior, KEY, "full").join(pay, KEY, "full")
 
 
@@ -249,3 +240,17 @@ def compare_column_parties(spark: SparkSession, base_dir: str) -> DataFrame:
         log.info("column parties: %s model test AUC %s", name, auc)
         rows.append((name, counts["n_train"], counts["n_test"], auc))
     return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, auc double")
+
+
+def neutral_names(columns: list[str]) -> dict[str, str]:
+    """Real column names to neutral ones: ``id``, ``y`` and ``x_<position>``."""
+    return {c: {KEY: "id", LABEL: "y"}.get(c, f"x_{i}") for i, c in enumerate(columns)}
+
+
+def rename_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The applicant table under neutral column names, as handed to another party; the map back is a table of its own."""
+    a = read_table(spark, base_dir, "applicant")
+    names = neutral_names(a.columns)
+    write_table(spark.createDataFrame([(new, old) for old, new in names.items()], "name string, column_name string"),
+                NAMESPACE, "applicant_column_names")
+    return a.withColumnsRenamed(names)

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.session import storage_root
+
 
 def write_table(df: DataFrame, namespace: str, name: str, partitions: int | None = None,
                 partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as ``namespace.name`` (replacing it) and return the stored table.
 
     Returning the stored table cuts the lineage: later steps read the written
-    files instead of recomputing the plan.
+    files instead of recomputing the plan. The table has a folder of its own
+    outside the database's, so a later session that shares the storage but not
+    the catalog replaces it too.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     if partitions is not None:
         df = df.repartition(partitions)
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.mode("overwrite").format("parquet").option("path", f"{storage_root(spark)}/tables/{namespace}/{name}")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.saveAsTable(f"`{namespace}`.`{name}`")

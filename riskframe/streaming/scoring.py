@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from riskframe.session import fresh_path
+from riskframe.session import fresh_path, storage_root
 from riskframe.sources.schemas import SCORE_REQUEST
 from riskframe.sources.tables import read_table
 
@@ -47,7 +47,9 @@ def score_requests(requests: DataFrame, host: DataFrame, host_key: str = "sk_id_
     A payload that is not valid JSON gets retcode 100; a missing, non-numeric
     or unknown id, or a null host feature, gets 104; both with a null score.
     """
-    valid = F.json_object_keys(F.col("payload")).isNotNull()
+    # Inside brackets, text after the first value is a parse error or a second element.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
+    valid = F.coalesce(F.size(F.try_variant_get(whole, "$", "array<variant>")) == 1, F.lit(False))
     p = _parsed(F.col("payload"))
     feats = p["body"]["featureData"]
     guest = sum((F.coalesce(feats[x].try_cast("double"), F.lit(0.0)) for x in GUEST_FEATURES), F.lit(0.0))
@@ -91,10 +93,14 @@ def run_stream(spark: SparkSession, source_dir: str, host: DataFrame, output: st
     query.awaitTermination()
 
 
-def stream_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the request log through the scorer and return one result row per request."""
+def stream_score(spark: SparkSession, base_dir: str, job: str | None = None) -> DataFrame:
+    """Stream the request log through the scorer and return one result row per request.
+
+    A named ``job`` keeps its checkpoint and results: the next call scores only
+    request files that have arrived since. Without a name all files are scored.
+    """
     host = read_table(spark, base_dir, "applicant")
-    root = fresh_path(spark, "stream_score")
+    root = f"{storage_root(spark)}/stream_jobs/{job}" if job else fresh_path(spark, "stream_score")
     run_stream(spark, base_dir, host, f"{root}/results", f"{root}/checkpoint", f"{root}/quarantine",
                file_pattern="score_request*.parquet")
     return earliest_per_request(spark.read.parquet(f"{root}/results"))
