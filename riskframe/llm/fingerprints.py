@@ -102,7 +102,7 @@ def with_next_text(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     low = docs.agg(F.min(id_col)).first()[0]
     key = F.coalesce(F.col(id_col), F.lit((low or 0) - 1))
     docs = docs.withColumn("_key", key)
-    bounds = np.unique(docs.select("_key").approxQuantile("_key", [i / n for i in range(1, n)], 0.1 / n))
+    bounds = np.unique(docs.select("_key").approxQuantile("_key", [i / n for i in range(1, n)], 0.1 / n)) if n > 1 else np.zeros(0)
 
     @F.pandas_udf("int")
     def range_of(ids: pd.Series) -> pd.Series:

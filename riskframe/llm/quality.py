@@ -156,7 +156,8 @@ def fit(docs: DataFrame, trusted: DataFrame, *, id_col: str = "doc_id", text_col
         sides.append(np.array([r[0] for r in rows]))
     both = np.concatenate(sides)
     mean, scale = both.mean(axis=0), both.std(axis=0) + 1e-6
-    positive, unlabelled = ((x - mean) / scale for x in sides)
+    # Shuffled, because rows may arrive in an order that tells good from bad.
+    positive, unlabelled = (np.random.default_rng(11).permutation((x - mean) / scale) for x in sides)
     # The plain model is judged on documents that it has not seen.
     plain = train(positive[::2], unlabelled[::2], None, steps=300)
     prior = estimate_prior(forward(positive[1::2], plain)[1], forward(unlabelled[1::2], plain)[1]) if len(positive) > 1 < len(unlabelled) else 0.5
