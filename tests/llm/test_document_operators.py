@@ -45,8 +45,8 @@ def test_fingerprints(spark, odd_rows):
     for (_, text), r in zip(odd_rows, made):
         by_text[text or ""].add(r["text"])
     assert all(len(x) == 1 for x in by_text.values())
-    a, b, c = (fingerprints.digests(*_bytes([t])) for t in (odd_rows[0][1], odd_rows[2][1], odd_rows[12][1]))
-    assert fingerprints.likeness(a, b)[0] > 0.8 and fingerprints.likeness(a, b)[0] > fingerprints.likeness(a, c)[0]
+    a, b, c = (fingerprints.digests(*_bytes([t])) for t in (odd_rows[0][1], odd_rows[2][1], "Quite other words of no likeness. " * 30))
+    assert fingerprints.likeness(a, b)[0] > 0.8 > fingerprints.likeness(a, c)[0]
     assert fingerprints.fingerprint(frame(spark, []), ["text"]).count() == 0
 
 
