@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -130,45 +130,24 @@ _INTERVALS = StructType([
 ])
 
 
-MAX_MERGE_VALUES = 200_000
-
-
-def _coarsened(counts: DataFrame, max_values: int) -> DataFrame:
-    """Class counts per value, with features of more than ``max_values`` distinct values coarsened.
-
-    Such a feature's values are rounded to fewer significant digits (one
-    count job per step) until its distinct cells fit; each cell keeps its
-    largest original value as the value, so interval uppers stay observed
-    values. Below the limit nothing changes. This bounds the group that one
-    task merges; the coarsening is an approximation of merging every value.
-    """
-    sizes = {r["feature"]: r["k"] for r in counts.groupBy("feature").agg(F.count(F.lit(1)).alias("k")).collect()}
-    big = [f for f, k in sizes.items() if k > max_values]
-    if not big:
-        return counts
-    out = counts.filter(~F.col("feature").isin(big))
-    for f in big:
-        part = counts.filter(F.col("feature") == f)
-        for digits in range(12, 0, -1):
-            mag = F.floor(F.log10(F.abs(F.col("v")) + F.lit(1e-300)))
-            scale = F.pow(F.lit(10.0), mag - F.lit(digits - 1))
-            cell = F.when(F.col("v") == 0, F.lit(0.0)).otherwise(F.round(F.col("v") / scale) * scale)
-            coarse = part.groupBy("feature", cell.alias("_c")).agg(
-                F.max("v").alias("v"), F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-            if coarse.count() <= max_values or digits == 1:
-                break
-        out = out.unionByName(coarse.drop("_c"))
-    return out
+def _merge_pure_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Merge neighbouring values of one feature that all lack positives, or all lack negatives."""
+    for pdf in batches:
+        feature, n0, n1 = pdf["feature"], pdf["n0"], pdf["n1"]
+        joins = feature.eq(feature.shift()) & ((n0.eq(0) & n0.shift().eq(0)) | (n1.eq(0) & n1.shift().eq(0)))
+        run = (~joins).cumsum()
+        yield pdf.groupby(run, sort=False).agg({"feature": "first", "v": "last", "n0": "sum", "n1": "sum"})
 
 
 def chimerge_intervals(df: DataFrame, features: Sequence[str], label: str, threshold: float = 3.841,
-                       max_intervals: int = 10, max_values: int = MAX_MERGE_VALUES) -> DataFrame:
+                       max_intervals: int = 10) -> DataFrame:
     """Supervised intervals per feature: ``feature, lower (exclusive), upper (inclusive), flag_0, flag_1``.
 
-    Spark aggregates class counts per (feature, distinct value) with partial
-    aggregation; each feature's ascending counts are then merged in one task
-    (``applyInPandas``), one group per feature of at most ``max_values``
-    value cells (see :func:`_coarsened`).
+    Spark counts classes per (feature, distinct value) and merges runs of
+    single-class values within sorted ranges. What is left, one entry per
+    change of class, is merged in one task per feature; the result is that of
+    merging every value there. To merge a continuous feature of very many
+    mixed values at a coarser resolution, round it before the call.
     """
     ship_package(df.sparkSession)
     long = df.select(F.col(label).cast("int").alias("_y"),
@@ -177,7 +156,8 @@ def chimerge_intervals(df: DataFrame, features: Sequence[str], label: str, thres
     counts = (long.select("_y", "_e.feature", "_e.v").filter(F.col("v").isNotNull() & F.col("_y").isin(0, 1))
               .groupBy("feature", "v").agg(F.count_if(F.col("_y") == 0).alias("n0"),
                                           F.count_if(F.col("_y") == 1).alias("n1")))
-    counts = _coarsened(counts, max_values)
+    runs = (counts.repartitionByRange("feature", "v").sortWithinPartitions("feature", "v")
+            .mapInPandas(_merge_pure_runs, counts.schema))
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("v", kind="stable")
@@ -192,7 +172,7 @@ def chimerge_intervals(df: DataFrame, features: Sequence[str], label: str, thres
             "flag_1": [p for _, _, p in out],
         }, columns=["feature", "lower", "upper", "flag_0", "flag_1"])
 
-    return counts.groupBy("feature").applyInPandas(merge, _INTERVALS)
+    return runs.groupBy("feature").applyInPandas(merge, _INTERVALS)
 
 
 def chimerge_edges(df: DataFrame, features: Sequence[str], label: str, threshold: float = 10.645,

@@ -1,157 +1,105 @@
-"""Exact column quantiles without holding a whole column in one task.
+"""Exact quantiles without holding a whole column or a hot group in one task.
 
 An exact percentile aggregate keeps every distinct value of its group in one
-buffer, which for a whole column of a large table means one task holds the
-column. Here the columns are unpivoted to (feature, value) rows and:
-
-1. the non-null count of each column is aggregated;
-2. if every column is small (at most ``SMALL_COLUMN`` values) the exact
-   interpolated percentile is taken directly per column;
-3. otherwise an approximate quantile sketch (rank error ``n / accuracy``, with
-   the accuracy grown with ``n``) gives, for each wanted probability, a value
-   bracket that must contain the wanted ranks; one more pass counts the values
-   below each bracket and collects the distinct values inside it with their
-   counts (at most about ``4 n / accuracy`` entries, however many rows tie),
-   and the exact order statistics are read from the sorted bracket.
-
-The result is the linearly interpolated quantile, the same as an exact
-percentile aggregate.
+buffer. That suits small groups; a group with more than ``small_group`` values
+is searched instead:
+
+1. its rows are counted per distinct value, so ties cost one entry;
+2. a mergeable sketch brackets the wanted ranks of each probability;
+3. the entries below each bracket are summed, and only those inside it (and
+   the nearest one on either side) are listed, from which the exact order
+   statistics are read.
+
+Both ways return the linearly interpolated quantile, to the last bit.
 """
 
 from __future__ import annotations
 
-import bisect
-import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SMALL_COLUMN = 1 << 20
+GROUP_SMALL = 1 << 20
 BRACKET_VALUES = 1 << 17
 MIN_ACCURACY = 10000
 
 
-def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"))
-                                for c in columns])).alias("_e")
-    long = df.select(cells).select("_e.feature", "_e.x")
-    return long.filter(F.col("x").isNotNull() & ~F.isnan("x"))
-
-
-def _interpolate(ends: list[int], values: list[float], h: float) -> float:
-    """Value at rank ``h`` of sorted distinct values whose last ranks plus one are ``ends``."""
-    k = math.floor(h)
-    a = values[bisect.bisect_right(ends, k)]
-    if h == k:
-        return a
-    b = values[bisect.bisect_right(ends, k + 1)]
-    return a + (b - a) * (h - k)
-
-
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    small_column: int = SMALL_COLUMN) -> dict[str, list[float] | None]:
+                    small_group: int = GROUP_SMALL) -> dict[str, list[float] | None]:
     """Linearly interpolated quantiles of each column at ``probs``; None for a column with no values."""
-    columns, probs = list(columns), [float(p) for p in probs]
+    columns = list(columns)
     if not columns:
         return {}
-    long = _long(df, columns)
-    counts = {r["feature"]: r["n"] for r in long.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    out: dict[str, list[float] | None] = {c: None for c in columns}
-    if not counts:
-        return out
-    if max(counts.values()) <= small_column:
-        rows = long.groupBy("feature").agg(F.percentile("x", F.lit(probs)).alias("q")).collect()
-        for r in rows:
-            out[r["feature"]] = [float(v) for v in r["q"]]
-        return out
-    n_max = max(counts.values())
-    accuracy = max(MIN_ACCURACY, int(math.ceil(4 * n_max / BRACKET_VALUES)))
-    delta = 2.0 / accuracy
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - delta), min(1.0, p + delta)]
-    brackets = long.groupBy("feature").agg(F.percentile_approx("x", edges, accuracy).alias("_b"))
-    # One row per column: broadcast to every task.
-    joined = long.groupBy("feature", "x").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(brackets), "feature")
-    aggs = []
-    for i in range(len(probs)):
-        lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-        aggs += [F.coalesce(F.sum(F.when(F.col("x") < lo, F.col("n"))), F.lit(0)).alias(f"below{i}"),
-                 F.array_sort(F.collect_list(F.when((F.col("x") >= lo) & (F.col("x") <= hi), F.struct("x", "n"))))
-                 .alias(f"inside{i}")]
-    for r in joined.groupBy("feature").agg(*aggs).collect():
-        n = counts[r["feature"]]
-        qs = []
-        for i, p in enumerate(probs):
-            below, inside = r[f"below{i}"], r[f"inside{i}"]
-            ends = list(itertools.accumulate((v["n"] for v in inside), initial=below))[1:]
-            h = (n - 1) * p
-            if not (below <= math.floor(h) and math.ceil(h) < (ends or [below])[-1]):
-                raise RuntimeError(f"quantile bracket of {r['feature']} at {p} missed its ranks")
-            qs.append(_interpolate(ends, [v["x"] for v in inside], h))
-        out[r["feature"]] = qs
-    return out
-
-
-GROUP_SMALL = 1 << 20
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x"))
+                                for c in columns])).alias("_e")
+    long = df.select(cells).select("_e.feature", "_e.x")
+    rows = grouped_exact_quantiles(long, ["feature"], "x", probs, small_group=small_group).collect()
+    found = {r["feature"]: list(r["q"]) for r in rows}
+    return {c: found.get(c) for c in columns}
 
 
 def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                            output: str = "q", small_group: int = GROUP_SMALL,
-                            accuracy: int = 1 << 16) -> DataFrame:
+                            output: str = "q", small_group: int = GROUP_SMALL) -> DataFrame:
     """Per group, the linearly interpolated quantiles of ``value`` at ``probs`` (an array column).
 
-    An exact percentile aggregate holds every value of a group in one task,
-    so a hot group (say a third of all rows) would sit in one task. Here:
-
-    * groups are counted with partial aggregation, which is bounded per task
-      whatever the skew, and the large ones (at most rows / ``small_group``)
-      are fetched; when there are none, one exact aggregate is all that runs;
-    * groups of at most ``small_group`` values take the exact percentile
-      directly, after the rows of large groups are removed by a broadcast
-      anti join (no shuffle of a hot group's rows);
-    * large groups (at most rows / ``small_group`` of them, a bounded
-      broadcast) are sketched (``percentile_approx``, combined map-side), then
-      count the values below each sketch bracket and collect only the values
-      inside it; the order statistics are read from the sorted bracket.
-
-    Groups with no non-null value are absent.
+    Groups are counted with partial aggregation and the large ones, at most
+    rows / ``small_group`` of them, are fetched; when there are none, one exact
+    aggregate is all that runs. Groups with no non-null value are absent.
     """
     keys, probs = list(keys), [float(p) for p in probs]
     rows = df.select(*keys, F.col(value).cast("double").alias("_x")).filter(
         F.col("_x").isNotNull() & ~F.isnan("_x"))
-    delta = 2.0 / accuracy
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - delta), min(1.0, p + delta)]
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    # At most rows / small_group large groups: a bounded list, fetched once.
-    found = counts.filter(F.col("_n") > small_group).collect()
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    found = counts.filter(F.col("_rows") > small_group).collect()
     exact = F.percentile("_x", F.lit(probs)).alias(output)
     if not found:
         return rows.groupBy(*keys).agg(exact)
-    spark = df.sparkSession
-    large_keys = F.broadcast(spark.createDataFrame(found, counts.schema))
-    small = rows.join(large_keys.select(*keys), keys, "left_anti").groupBy(*keys).agg(exact)
-    large_rows = rows.join(large_keys, keys, "inner")
-    sketches = large_rows.groupBy(*keys, "_n").agg(F.percentile_approx("_x", edges, accuracy).alias("_b"))
-    large = F.broadcast(sketches)
+    large_keys = F.broadcast(df.sparkSession.createDataFrame(found, counts.schema))
+    same = [F.col(f"_s.{k}").eqNullSafe(F.col(f"_l.{k}")) for k in keys]
+    small = rows.alias("_s").join(large_keys.alias("_l"), same, "left_anti").groupBy(*keys).agg(exact)
+    large = rows.alias("_s").join(large_keys.alias("_l"), same).select("_s.*", "_l._rows")
+    return small.unionByName(_large_group_quantiles(large, keys, probs, output, max(r["_rows"] for r in found)))
+
+
+def _large_group_quantiles(rows: DataFrame, keys: list[str], probs: list[float], output: str,
+                           most: int) -> DataFrame:
+    """Quantiles of groups too large for one buffer; ``most`` is the size of the largest."""
+    accuracy = max(MIN_ACCURACY, math.ceil(4 * most / BRACKET_VALUES))
+    delta = 2.0 / accuracy
+    edges = [e for p in probs for e in (max(0.0, p - delta), min(1.0, p + delta))]
+    # One row per large group.
+    brackets = rows.groupBy(*keys).agg(F.percentile_approx("_x", edges, accuracy).alias("_b"))
+    values = rows.groupBy(*keys, "_rows", "_x").agg(F.count(F.lit(1)).alias("_n"))
+    same = [F.col(f"_v.{k}").eqNullSafe(F.col(f"_k.{k}")) for k in keys]
+    joined = values.alias("_v").join(F.broadcast(brackets.alias("_k")), same).select("_v.*", "_k._b")
+    entry = F.struct("_x", "_n")
     aggs = []
     for i in range(len(probs)):
-        lo, hi = F.col("_b")[2 * i], F.col("_b")[2 * i + 1]
-        aggs += [F.count_if(F.col("_x") < lo).alias(f"_below{i}"),
-                 F.array_sort(F.collect_list(F.when((F.col("_x") >= lo) & (F.col("_x") <= hi), F.col("_x"))))
-                 .alias(f"_in{i}")]
-    bracketed = rows.join(large, keys, "inner").groupBy(*keys, "_n").agg(*aggs)
-    qs = []
-    for i, p in enumerate(probs):
-        h = (F.col("_n") - 1) * F.lit(p)
-        k = F.floor(h)
-        pos = k - F.col(f"_below{i}")
-        a = F.element_at(F.col(f"_in{i}"), (pos + 1).cast("int"))
-        b = F.element_at(F.col(f"_in{i}"), F.least(pos + 2, F.size(f"_in{i}")).cast("int"))
-        qs.append(F.when(h == k, a).otherwise(a + (b - a) * (h - k)))
-    big = bracketed.select(*keys, F.array(*qs).alias(output))
-    return small.unionByName(big)
+        below, above = F.col("_x") < F.col("_b")[2 * i], F.col("_x") > F.col("_b")[2 * i + 1]
+        aggs += [F.coalesce(F.sum(F.when(below, F.col("_n"))), F.lit(0)).alias(f"_below{i}"),
+                 F.max(F.when(below, entry)).alias(f"_before{i}"), F.min(F.when(above, entry)).alias(f"_after{i}"),
+                 F.array_sort(F.collect_list(F.when(~below & ~above, entry))).alias(f"_inside{i}")]
+    found = joined.groupBy(*keys, "_rows").agg(*aggs)
+    return found.select(*keys, F.array(*[_interpolated(i, p) for i, p in enumerate(probs)]).alias(output))
+
+
+def _interpolated(i: int, p: float) -> Column:
+    """The value at rank ``(rows - 1) * p`` of the listed (value, count) entries of bracket ``i``."""
+    before = F.col(f"_before{i}")
+    entries = F.array_compact(F.concat(F.array(before), F.col(f"_inside{i}"), F.array(F.col(f"_after{i}"))))
+    start = F.col(f"_below{i}") - F.coalesce(before["_n"], F.lit(0))
+    rank = (F.col("_rows") - 1) * F.lit(p)
+    low, high = F.floor(rank), F.ceil(rank)
+
+    def step(seen: Column, e: Column) -> Column:
+        end = seen["end"] + e["_n"]
+        return F.struct(end.alias("end"),
+                        F.when((seen["end"] <= low) & (low < end), e["_x"]).otherwise(seen["a"]).alias("a"),
+                        F.when((seen["end"] <= high) & (high < end), e["_x"]).otherwise(seen["b"]).alias("b"))
+
+    none = F.lit(None).cast("double")
+    got = F.aggregate(entries, F.struct(start.alias("end"), none.alias("a"), none.alias("b")), step)
+    value = F.when(got["a"] == got["b"], got["a"]).otherwise((high - rank) * got["a"] + (rank - low) * got["b"])
+    return F.coalesce(value, F.raise_error(F.lit("a quantile bracket missed its ranks")).cast("double"))

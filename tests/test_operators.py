@@ -133,9 +133,21 @@ def test_exact_quantiles_bracketed_path_matches_numpy(spark):
     rows = [(float(v),) for v in vals] + [(None,)] * 5
     df = spark.createDataFrame(rows, "x double").repartition(6)
     probs = [0.0, 1 / 6, 0.5, 5 / 6, 1.0]
-    got = exact_quantiles(df, ["x"], probs, small_column=100)["x"]
+    got = exact_quantiles(df, ["x"], probs, small_group=100)["x"]
     assert got == pytest.approx(list(np.quantile(vals, probs)), abs=1e-9)
-    assert exact_quantiles(df, ["x"], probs)["x"] == pytest.approx(got, abs=1e-9)
+    assert exact_quantiles(df, ["x"], probs)["x"] == got
+
+
+def test_quantiles_of_few_values_by_search(spark):
+    from riskframe.operators.quantiles import grouped_exact_quantiles
+
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    groups = {n: [float((7 * i) % n) for i in range(n)] for n in range(1, 12)} | {None: [3.0, 3.0, 8.0]}
+    df = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k int, x double")
+    got = {r["k"]: r["q"] for r in grouped_exact_quantiles(df, ["k"], "x", probs, small_group=0).collect()}
+    assert got.keys() == groups.keys()
+    for k, values in groups.items():
+        assert got[k] == pytest.approx(list(np.quantile(values, probs)), abs=1e-12)
 
 
 def test_grouped_quantiles_large_group_path(spark):
@@ -155,21 +167,20 @@ def test_grouped_quantiles_large_group_path(spark):
         assert got[g] == pytest.approx(list(np.quantile([g * 10 + j for j in range(g + 1)], probs)), abs=1e-9)
 
 
-def test_chimerge_coarsens_only_above_the_value_limit(spark):
+def test_chimerge_over_ranges_equals_one_merge(spark):
     from riskframe.operators.binning import chimerge_intervals
 
     rng = np.random.default_rng(11)
-    # Made-up amounts with a label that depends on them.
-    x = np.round(rng.uniform(0, 1000, size=3000), 3)
-    y = (rng.uniform(size=3000) < x / 1000).astype(int)
-    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(x, y)], "x double, y int")
-    exact = chimerge_intervals(df, ["x"], "y").orderBy("upper").collect()
-    coarse = chimerge_intervals(df, ["x"], "y", max_values=200).orderBy("upper").collect()
-    for rows in (exact, coarse):
-        assert sum(r["flag_0"] + r["flag_1"] for r in rows) == 3000
-        assert set(r["upper"] for r in rows) <= set(x.tolist())
-        assert 1 <= len(rows) <= 10
-    assert [r["upper"] for r in exact] == sorted(r["upper"] for r in exact)
+    # Made-up amounts with a label that depends on them, with ties and long runs of one class.
+    x = np.round(rng.uniform(0, 1000, size=3000), 1)
+    y = ((rng.uniform(size=3000) < x / 1000) & (x > 200)).astype(int)
+    df = spark.createDataFrame([(float(a), int(b)) for a, b in zip(x, y)], "x double, y int").withColumn("z", -F.col("x"))
+    got = chimerge_intervals(df, ["x", "z"], "y").collect()
+    for name, sign in (("x", 1), ("z", -1)):
+        values = np.unique(sign * x)
+        neg, pos = (np.array([np.sum((sign * x == v) & (y == c)) for v in values]) for c in (0, 1))
+        rows = sorted((r["upper"], r["flag_0"], r["flag_1"]) for r in got if r["feature"] == name)
+        assert rows == chimerge(values, neg, pos, 3.841, 10)
 
 
 def test_typed_csv_read_fails_on_malformed_rows(spark, tmp_path):

@@ -40,7 +40,7 @@ def test_quantiles_with_many_ties(spark):
     values = [0.0] * 600 + [float(i) for i in range(1, 401)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     probs = [0.0, 0.3, 0.5995, 0.6, 0.9, 1.0]
-    got = exact_quantiles(df, ["v"], probs, small_column=10)["v"]
+    got = exact_quantiles(df, ["v"], probs, small_group=10)["v"]
     assert np.allclose(got, np.quantile(values, probs))
 
 
