@@ -76,6 +76,33 @@ def group_medians(df: DataFrame, keys: Sequence[str], measures: Sequence[str],
                                   for m in measures])
 
 
+def most_frequent(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                  name: Callable[[str], str] = lambda c: c) -> DataFrame:
+    """Most frequent non-null value of each text column per group (of equally frequent ones the greatest)."""
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).alias("_v")) for c in columns])).alias("_e")
+    counts = (df.select(*keys, cells).select(*keys, "_e._c", "_e._v").filter(F.col("_v").isNotNull())
+              .groupBy(*keys, "_c", "_v").agg(F.count(F.lit(1)).alias("_n")))
+    return counts.groupBy(*keys).agg(*[
+        F.max_by("_v", F.when(F.col("_c") == c, F.struct("_n", "_v"))).alias(name(c)) for c in columns])
+
+
+def sliced_profile(df: DataFrame, key: str, slices: Mapping[str, Column], measures: Sequence[str],
+                   extra: Sequence[Column] = (), slice_col: str = "slice") -> DataFrame:
+    """One row per entity and slice with rows in it: row count, six statistics per measure and ``extra`` aggregates.
+
+    A row is copied into each slice whose condition it meets, so the plan has
+    one set of aggregates however many slices there are, and an entity
+    without rows in a slice has no statistics there.
+    """
+    names = F.array_compact(F.array(*[F.when(cond, F.lit(s)) for s, cond in slices.items()]))
+    copies = df.withColumn(slice_col, F.explode(names))
+    keys = [key, slice_col]
+    out = copies.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("double").alias("rows"),
+        *stat_columns(measures, ["sum", "mean", "min", "max", "std"]), *extra)
+    return out.join(group_medians(copies, keys, measures), keys, "left") if measures else out
+
+
 def numeric_profile(df: DataFrame, key: str | Sequence[str], measures: Sequence[str],
                     stats: Sequence[str] = ("sum", "mean", "median", "min", "max", "std"),
                     count_col: tuple[str, str] | None = None) -> DataFrame:

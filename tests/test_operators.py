@@ -117,7 +117,7 @@ def test_auto_impute_branches(spark):
         rows.append((i, i % 2, float(i), None if i < 2 else float(i), None if i < 5 else float(i),
                      None if i < 8 else float(i), None if i < 9 else float(i)))
     df = spark.createDataFrame(rows, "k int, y int, a double, b double, c double, d double, e double")
-    out, choices = AutoImputer("k", "y", use_knn=False, use_kmeans=False, use_chimerge=False).fit_transform(df)
+    out, choices = AutoImputer("k", "y").fit_transform(df)
     got = {c.column: c.treatment for c in choices}
     assert got == {"a": "keep", "b": "fill", "c": "fill", "d": "bin", "e": "drop"}
     assert "e" not in out.columns
@@ -138,6 +138,39 @@ def test_exact_quantiles_bracketed_path_matches_numpy(spark):
     assert exact_quantiles(df, ["x"], probs)["x"] == got
 
 
+def test_auto_impute_fills_text_and_ordered_rows(spark):
+    # Made-up rows: a text column with one null, one with mostly nulls, and a series along two loans.
+    df = spark.createDataFrame([(i, i % 2, float(i // 5), None if i == 1 else "ab"[i // 5], "z" if i < 3 else None)
+                                for i in range(10)], "k int, y int, a double, t string, u string")
+    out, choices = AutoImputer("k", "y", k=2).fit_transform(df)
+    assert {c.column: (c.treatment, c.method) for c in choices} == {
+        "a": ("keep", None), "t": ("fill", "vote"), "u": ("bin", "category")}
+    got = {r["k"]: (r["t"], r["u"]) for r in out.collect()}
+    assert got[1] == ("a", "z") and got[9] == ("b", "missing")
+
+    series = spark.createDataFrame([(1, 1, 0, 0, 1.0), (1, 1, 1, 1, None), (1, 1, 2, 2, 3.0), (1, 2, 3, 0, 9.0),
+                                    (1, 2, 9, 1, None)], "k int, loan int, y int, t int, x double")
+    imputer = AutoImputer("k", "y", entity="k", order_by=["t"], track="loan", columns=["x"])
+    staged, fills, _ = imputer._along_entities(series, ["x"], [])
+    rows = staged.orderBy("loan", "t").select(*[c.alias(m) for m, c in fills["x"].items()]).collect()
+    assert [r["interpolate"] for r in rows] == [1, 2, 3, 9, 9]
+    assert [r["backward"] for r in rows] == [1, 3, 3, 9, None]
+    assert rows[1]["group_median"] == 3 and rows[1]["group_half_min"] == 0.5
+    assert imputer.fit_transform(series)[0].columns == series.columns
+
+
+def test_sliced_profile_leaves_absent_slices_out(spark):
+    from riskframe.operators.rollup import sliced_profile
+
+    df = spark.createDataFrame([(1, "a", 1.0), (1, "a", 4.0), (1, "b", None), (2, "b", 7.0)], "k int, s string, x double")
+    got = {(r["k"], r["slice"]): r for r in sliced_profile(
+        df, "k", {"all": F.lit(True), "a": F.col("s") == "a", "b": F.col("s") == "b"}, ["x"]).collect()}
+    assert got.keys() == {(1, "all"), (1, "a"), (1, "b"), (2, "all"), (2, "b")}
+    assert got[1, "a"].asDict() == {"k": 1, "slice": "a", "rows": 2, "x_sum": 5, "x_mean": 2.5, "x_min": 1, "x_max": 4,
+                                    "x_std": pytest.approx(4.5 ** 0.5), "x_median": 2.5}
+    assert (got[1, "b"]["rows"], got[1, "b"]["x_sum"], got[1, "b"]["x_median"]) == (1, 0, None)
+
+
 def test_quantiles_of_few_values_by_search(spark):
     from riskframe.operators.quantiles import grouped_exact_quantiles
 
