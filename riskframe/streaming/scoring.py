@@ -12,14 +12,17 @@ payloads are also copied to a quarantine folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from riskframe.session import fresh_path, storage_root
+from riskframe.session import storage_root
 from riskframe.sources.schemas import SCORE_REQUEST
 from riskframe.sources.tables import read_table
 
+NAMESPACE = "riskframe"
 # The fixed scorer: intercept, weight of each guest feature x0..x9, weight of the host feature.
 INTERCEPT = 0.1
 GUEST_WEIGHT = 0.2
@@ -98,12 +101,24 @@ def stream_score(spark: SparkSession, base_dir: str, job: str | None = None) ->
 
     A named ``job`` keeps its checkpoint and results: the next call scores only
     request files that have arrived since. Without a name all files are scored.
+    Batches are appended to the table ``riskframe.scored_requests_<job>``.
     """
+    job = job or uuid.uuid4().hex
     host = read_table(spark, base_dir, "applicant")
-    root = f"{storage_root(spark)}/stream_jobs/{job}" if job else fresh_path(spark, "stream_score")
+    root = f"{storage_root(spark)}/stream_jobs/{job}"
     run_stream(spark, base_dir, host, f"{root}/results", f"{root}/checkpoint", f"{root}/quarantine",
                file_pattern="score_request*.parquet")
-    return earliest_per_request(spark.read.parquet(f"{root}/results"))
+    return earliest_per_request(results_table(spark, f"scored_requests_{job}", f"{root}/results"))
+
+
+def results_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
+    """The catalog table over a job's result folder, with every batch written so far."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{NAMESPACE}`")
+    table = f"`{NAMESPACE}`.`{name}`"
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=folder, source="parquet")
+    spark.catalog.recoverPartitions(table)
+    return spark.table(table)
 
 
 STREAM_SCORE_SQL = """
