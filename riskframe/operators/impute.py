@@ -201,6 +201,43 @@ def knn_fill(df: DataFrame, key: str, targets: Sequence[str], predictors: Sequen
     return feats.mapInPandas(fill, out_schema)
 
 
+def similar_rows_fill(df: DataFrame, targets: Sequence[str], predictors: Sequence[str], k: int = 6,
+                      block_rows: int = 1024, suffix: str = "") -> DataFrame:
+    """Fill each target from the k nearest rows among those next to the row in predictor order.
+
+    Rows are sorted by their scaled predictors and searched in Arrow batches:
+    every row with a value can be a neighbour, and memory is bounded by the
+    batch size. A table of one batch gives the exact nearest rows; across
+    batches the search is approximate. Without a value in its batch a row
+    keeps its null.
+    """
+    ship_package(df.sparkSession)
+    scaled = minmax_scale_exprs(df, predictors)
+    xcols = [f"_x{i}" for i in range(len(predictors))]
+    order = [F.round(sum(F.col(x) for x in xcols), 1), *xcols, F.xxhash64(*df.columns)]
+    placed = df.withColumns({x: scaled[p] for x, p in zip(xcols, predictors)}).withColumns(
+        {f"{t}{suffix}": F.col(t).cast("double") for t in targets})
+    placed = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+
+    def fill(batches):
+        for pdf in batches:
+            x = pdf[xcols].to_numpy(dtype=float)
+            norms = (x * x).sum(axis=1)
+            for t in targets:
+                values = pdf[f"{t}{suffix}"].to_numpy(dtype=float).copy()
+                missing, known = np.flatnonzero(np.isnan(values)), np.flatnonzero(~np.isnan(values))
+                for s in range(0, len(missing) if len(known) else 0, block_rows):
+                    part = missing[s:s + block_rows]
+                    squares = norms[part, None] + norms[known] - 2 * (x[part] @ x[known].T)
+                    # Rounding leaves equal rows a tiny distance apart.
+                    dist = np.sqrt(np.where(squares < 1e-12, 0.0, squares))
+                    values[part] = _knn_values(dist, values[known], known, min(k, len(known)))
+                pdf[f"{t}{suffix}"] = values
+            yield pdf
+
+    return placed.mapInPandas(fill, placed.schema).drop(*xcols)
+
+
 def kmeans_clusters(df: DataFrame, predictors: Sequence[str], k: int = 6, seed: int = 1,
                     cluster_col: str = "cluster", max_iter: int = 100) -> DataFrame:
     """Assign each row to one of k clusters by seeded k-means on unscaled predictors.

@@ -307,13 +307,18 @@ def applicant_fill_best(spark: SparkSession, base_dir: str, column: str = "ext_s
 
 
 def applicant_auto_impute(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every numeric applicant column with nulls dropped, binned or filled by the policy; decisions written."""
-    a = applicants(spark, base_dir)
-    treated, choices = AutoImputer(KEY, LABEL).fit_transform(a)
+    """Every applicant column with nulls dropped, binned or filled by the policy; decisions written."""
+    treated, choices = AutoImputer(KEY, LABEL, neighbours=True).fit_transform(applicants(spark, base_dir))
     write_table(choices_frame(spark, choices), NAMESPACE, "applicant_impute_choices")
     return treated
 
 
+def impute_choices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the automatic policy decides for each applicant column with nulls: treatment, method and its score."""
+    _, choices = AutoImputer(KEY, LABEL, neighbours=True).fit_transform(applicants(spark, base_dir))
+    return choices_frame(spark, [c for c in choices if c.share > 0])
+
+
 def application_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encoded applicant attributes with the car-age rule, then every null column treated by the policy."""
     encoded, encoding = encode_applicants(applicants(spark, base_dir))

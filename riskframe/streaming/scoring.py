@@ -43,6 +43,13 @@ def _parsed(payload: Column) -> Column:
     return F.from_json(payload, PAYLOAD, {"mode": "PERMISSIVE"})
 
 
+def is_json(payload: Column) -> Column:
+    """Whether the whole text is one JSON value."""
+    # Inside brackets, text after the first value is a parse error or a second element.
+    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    return F.coalesce(F.size(F.try_variant_get(whole, "$", "array<variant>")) == 1, F.lit(False))
+
+
 def score_requests(requests: DataFrame, host: DataFrame, host_key: str = "sk_id_curr",
                    host_feature: str = "ext_source_2") -> DataFrame:
     """Score request rows (batch or streaming): ``request_id, received_at, prob, retcode``.
@@ -50,9 +57,7 @@ def score_requests(requests: DataFrame, host: DataFrame, host_key: str = "sk_id_
     A payload that is not valid JSON gets retcode 100; a missing, non-numeric
     or unknown id, or a null host feature, gets 104; both with a null score.
     """
-    # Inside brackets, text after the first value is a parse error or a second element.
-    whole = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
-    valid = F.coalesce(F.size(F.try_variant_get(whole, "$", "array<variant>")) == 1, F.lit(False))
+    valid = is_json(F.col("payload"))
     p = _parsed(F.col("payload"))
     feats = p["body"]["featureData"]
     guest = sum((F.coalesce(feats[x].try_cast("double"), F.lit(0.0)) for x in GUEST_FEATURES), F.lit(0.0))

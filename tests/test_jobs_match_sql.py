@@ -11,8 +11,9 @@ import os
 import pytest
 
 from oracle import mismatches
-from riskframe.plans import applicant, bureau, card_users, loans, parties, scoring
+from riskframe.plans import applicant, bureau, card_users, loan_profiles, loans, parties, scorecards, scoring
 from riskframe.streaming import scoring as stream_scoring
+from riskframe.streaming import traffic
 
 JOBS = [
     (applicant.bin_equal_width, applicant.BIN_EQUAL_WIDTH_SQL),
@@ -57,6 +58,10 @@ JOBS = [
     (stream_scoring.stream_score, stream_scoring.STREAM_SCORE_SQL),
     (loans.drop_null_columns, loans.DROP_NULL_COLUMNS_SQL),
     (applicant.applicant_fill_knn, applicant.FILL_KNN_SQL),
+    (loan_profiles.pos_month_profile, loan_profiles.POS_MONTH_PROFILE_SQL),
+    (loan_profiles.prior_category_crosses, loan_profiles.PRIOR_CATEGORY_CROSSES_SQL),
+    (scorecards.score_bands, scorecards.SCORE_BANDS_SQL),
+    (traffic.scoring_traffic, traffic.SCORING_TRAFFIC_SQL),
 ]
 
 
