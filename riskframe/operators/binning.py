@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from riskframe.functions.expressions import bin_by_edges
+from riskframe.functions.expressions import bin_by_edges, safe_div
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.session import ship_package
 
@@ -193,7 +193,8 @@ def woe_iv(binned: DataFrame, features: Sequence[str], label: str, floor: float
     """Per feature and bin: events, non-events, WOE and the feature's IV (repeated per bin).
 
     ``e = max(events, floor) / all events``, ``n`` likewise for non-events,
-    ``woe = ln(e / n)``, ``iv = sum(woe * (e - n))``. The per-bin table is tiny;
+    ``woe = ln(e / n)``, ``iv = sum(woe * (e - n))``; all null when a class has no
+    rows. The per-bin table is tiny;
     the per-feature totals are a window over it.
     """
     long = binned.select(F.col(label).cast("int").alias("_y"),
@@ -202,8 +203,8 @@ def woe_iv(binned: DataFrame, features: Sequence[str], label: str, floor: float
     per_bin = (long.select("_y", "_e.feature", "_e.bin").groupBy("feature", "bin")
                .agg(F.count_if(F.col("_y") == 1).alias("events"), F.count_if(F.col("_y") == 0).alias("non_events")))
     by_feature = Window.partitionBy("feature")
-    e = F.greatest(F.col("events").cast("double"), F.lit(floor)) / F.sum("events").over(by_feature)
-    n = F.greatest(F.col("non_events").cast("double"), F.lit(floor)) / F.sum("non_events").over(by_feature)
+    e = safe_div(F.greatest(F.col("events").cast("double"), F.lit(floor)), F.sum("events").over(by_feature))
+    n = safe_div(F.greatest(F.col("non_events").cast("double"), F.lit(floor)), F.sum("non_events").over(by_feature))
     with_rates = per_bin.select("*", e.alias("_e"), n.alias("_n"))
     woe = F.log(F.try_divide(F.col("_e"), F.col("_n")))
     with_woe = with_rates.withColumn("woe", woe)

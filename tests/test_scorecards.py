@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 
 from riskframe.functions.expressions import bin_by_edges
+from riskframe.operators.binning import woe_iv
 from riskframe.operators.impute import similar_rows_fill
 from riskframe.plans import applicant, scorecards
 from riskframe.streaming.traffic import scoring_traffic
@@ -70,6 +71,11 @@ def test_ranked_areas_match_pairs(spark):
     assert {r["g"]: r["auc"] for r in got} == {"a": 0.875, "b": 0.0, "c": None}
 
 
+def test_information_value_needs_both_classes(spark):
+    got = woe_iv(spark.createDataFrame([(0, 1), (0, 2)], "target int, f int"), ["f"], "target").collect()
+    assert len(got) == 2 and all(r["woe"] is None and r["iv"] is None for r in got)
+
+
 def test_tuning_marks_the_best_setting(spark, data_root):
     rows = scorecards.tune_boosted_trees(spark, os.path.join(data_root, "sf0.001")).collect()
     assert sorted((r["trees"], r["max_depth"]) for r in rows) == [(3, 3), (3, 5), (5, 3), (5, 5)]
