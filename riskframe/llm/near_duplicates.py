@@ -7,7 +7,8 @@ at most one error. One allowed error is enumerated by leaving out each place of
 a chunk in turn, so such pairs meet under at least two of 32 keys.
 
 Documents that meet are gathered to clusters by their links to the smallest
-document of each key; no pairs are listed. Within a cluster the links are
+document of every key they hold; no pairs are listed. One common key is
+enough, as two documents may share each of their keys with another smallest one. Within a cluster the links are
 confirmed on the full shingle sets: a breadth-first search counts the common
 shingles of one document with all that are not reached yet. Clusters beyond a
 fixed size are dealt to blocks. Each block also gets the cluster's smallest
@@ -29,8 +30,6 @@ from riskframe.llm.textbytes import WHITE_SPACE, RangeHash, blocks, byte_codes,
 from riskframe.session import cut_lineage, ship_package
 
 CHUNKS, PLACES = 8, 4
-#: Keys that two documents must share to be compared.
-SHARED_KEYS = 2
 #: Largest number of shingles compared in one task.
 BLOCK_SHINGLES = 2_000_000
 
@@ -183,8 +182,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     reps = usable.join(classes.select(F.col("rep").alias("id"), "n", "digest"), ["id", "n", "digest"], "left_semi")
     keys = reps.select("id", F.explode("keys").alias("key"))
     centres = keys.groupBy("key").agg(F.min("id").alias("centre"), F.count("*").alias("held")).where("held > 1")
-    met = (keys.join(centres, "key").where("id > centre").groupBy("id", "centre").agg(F.count("*").alias("shared"))
-           .where(F.col("shared") >= SHARED_KEYS))
+    met = keys.join(centres, "key").where("id > centre")
     clusters = connected_components(met, "id", "centre")
 
     members = clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster"))

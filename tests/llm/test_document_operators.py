@@ -135,6 +135,26 @@ def test_near_duplicates_without_ids_or_rows(spark):
     assert near_duplicates.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_near_duplicates_that_meet_only_under_keys_of_other_documents(spark):
+    """Every key that the two texts share is also held by a document with a smaller id, a different one each time."""
+    first = some_text(random.Random(18), 120).split(" ")
+    second = first[:60] + ["other"] + first[61:]
+
+    def keys(words):
+        _, _, shingles, counts = next(near_duplicates.shingle_sets(*_bytes([" ".join(words)]), 5))
+        return near_duplicates.chunk_keys(shingles, counts)[0]
+
+    windows = [first[k:k + 5] for k in range(len(first) - 4)]
+    single = np.array([keys(w) for w in windows])
+    mine, rows = keys(first), []
+    for i in np.flatnonzero(mine == keys(second)):
+        parts = [np.flatnonzero((single[:, i] ^ mine[i]) >> bits & 0xFFFF == 0)[0] for bits in (0, 16, 32)]
+        rows.append((int(i), " ".join(w for k in parts for w in windows[k])))
+    rows += [(100, " ".join(first)), (101, " ".join(second))]
+    got = {x["doc_id"]: x["component_id"] for x in near_duplicates.near_duplicates(frame(spark, rows)).collect()}
+    assert got == components(rows) and got[101] == 100
+
+
 def test_contamination(spark, odd_rows):
     base = odd_rows[0][1].split(" ")
     items = [(1, " ".join(base[20:60])), (2, "TWO words"), (3, None), (4, "..."), (5, " ".join(base[250:263])), (5, "two words")]
