@@ -212,6 +212,15 @@ def test_site_lines(spark):
     assert line_dedup.drop_boilerplate_lines(frame(spark, [])).count() == 0
 
 
+def test_near_copies_of_a_page_keep_their_lines(spark):
+    r = random.Random(14)
+    article = [some_text(r, 25) for _ in range(8)]
+    copies = [(i, "\n".join(["Follow us", *article, f"copy {i}"])) for i in range(20)]
+    others = [(i, f"Follow us\n{some_text(r, 30)}") for i in range(20, 60)]
+    got = {x["doc_id"]: x["text"] for x in line_dedup.drop_boilerplate_lines(frame(spark, copies + others, source="a")).collect()}
+    assert got == {i: text.removeprefix("Follow us\n") for i, text in copies + others}
+
+
 def test_toxicity_sees_disguised_words(spark):
     r = random.Random(4)
     # Made-up documents: every second one is toxic by one of two words.
