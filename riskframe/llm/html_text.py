@@ -1,12 +1,11 @@
-"""Main text of web pages, with the boilerplate of each host found by a suffix array.
+"""Main text of web pages, without the strings that repeat over the pages of a host.
 
 A page is read into blocks of text. Markup says of many blocks what they are: menus,
 headers, footers, sidebars, adverts, notices, forms, comments and hidden parts
 are no main text, while an article element holds nothing else. What
-lies in neither is decided by the host: the words of all such blocks of the
-host's pages form one stream, its suffixes are sorted by prefix doubling, and long
-strings that stand on several pages are boilerplate. Those words leave
-the undecided blocks; their unique runs stay.
+lies in neither is decided by the host: strings of several words that stand on
+a few different pages of the host, however large it is, are boilerplate. Those
+words leave the undecided blocks; their unique runs stay.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.textbytes import mix
 from riskframe.session import cut_lineage, ship_package
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
@@ -40,8 +40,8 @@ MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "bann
          "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social",
          "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 MAIN, ASIDE_ZONE, OPEN = 0, 1, 2
-#: More large hosts than this are joined by a shuffle in place of a broadcast.
-BROADCAST_HOSTS = 500_000
+#: More repeated strings than this are joined by a shuffle in place of a broadcast.
+BROADCAST_STRINGS = 4_000_000
 
 
 def is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -105,43 +105,31 @@ def read_blocks(page: str) -> list[tuple[int, str]]:
     return blocks
 
 
-def repeated_words(words: list[str], page: np.ndarray, length: int, min_pages: int) -> np.ndarray:
-    """Which words of a stream lie in a string of ``length`` words that stands on ``min_pages`` pages.
+def outer_words(zones: np.ndarray, texts: np.ndarray) -> list[str]:
+    """The words of a page outside its article."""
+    return [w for zone, text in zip(zones, texts) if zone != MAIN for w in text.split(" ")]
 
-    Prefix doubling sorts the suffixes by their first 1, 2, 4 .. words until
-    ``length`` is reached; equal ranks are then equal strings. Strings end with their page.
-    """
-    n = len(words)
-    covered = np.zeros(n, bool)
-    if n < length:
-        return covered
-    _, rank = np.unique(np.array(words, object).astype(str), return_inverse=True)
-    rank, size = rank.astype(np.int64), 1
-    while size < length:
-        step = min(size, length - size)
-        ahead = np.full(n, -1)
-        ahead[:n - step] = np.where(page[step:] == page[:n - step], rank[step:], -1)
-        order = np.lexsort((ahead, rank))
-        new = np.append(False, (rank[order][1:] != rank[order][:-1]) | (ahead[order][1:] != ahead[order][:-1]))
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(new)
-        size += step
-    whole = np.append(page[length - 1:] == page[:n - length + 1], np.zeros(length - 1, bool))
-    seen = np.unique(np.stack([rank[whole], page[whole]]), axis=1)[0]
-    often = np.bincount(seen, minlength=n) >= min_pages
-    start = np.flatnonzero(whole & often[rank])
-    change = np.bincount(start, minlength=n + 1) - np.bincount(start + length, minlength=n + 1)
-    return np.cumsum(change[:n]) > 0
+
+def string_hashes(words: list[str], length: int) -> np.ndarray:
+    """A 64-bit hash of every string of ``length`` words, by its first word."""
+    n = len(words) - length + 1
+    if n < 1:
+        return np.zeros(0, np.int64)
+    codes = pd.util.hash_array(np.array(words, object), categorize=False)
+    weights = mix(np.arange(2, 2 + length, dtype=np.uint64)) | np.uint64(1)
+    total = np.zeros(n, np.uint64)
+    for i, weight in enumerate(weights):
+        total += codes[i:i + n] * weight
+    return mix(total).view(np.int64)
 
 
 def main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", length: int = 8,
-              min_pages: int = 3, group_pages: int = 250) -> DataFrame:
+              min_pages: int = 3) -> DataFrame:
     """(id, url, text): the main text of every page, its blocks joined by line breaks.
 
     Text in an article or main element is kept whole, even where pages share
     it. Without such an element, strings of ``length`` words on ``min_pages`` or
-    more pages of the host are removed. Large hosts are dealt to groups of about
-    ``group_pages`` pages, in each of which boilerplate repeats. White space inside
+    more pages of the host are removed; pages of equal text count once. White space inside
     a block becomes one space; character references are decoded. Null pages
     and pages without text give an empty text. Every row stays, repeated rows
     and null ids or addresses included; other columns are not read.
@@ -149,8 +137,6 @@ def main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url"
     ship_package(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    groups = cut_lineage(pages.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups")).where("groups > 1"))
-    groups = F.broadcast(groups) if groups.count() <= BROADCAST_HOSTS else groups
 
     def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -158,30 +144,42 @@ def main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url"
             yield pd.DataFrame({"id": frame["id"], "url": frame["url"], "host": frame["host"],
                                 "zones": [[zone for zone, _ in page] for page in read], "texts": [[text for _, text in page] for page in read]})
 
-    def decide(frame: pd.DataFrame) -> pd.DataFrame:
-        stream, page = [], []
-        for i, (zones, texts) in enumerate(zip(frame["zones"], frame["texts"])):
-            words = [w for zone, text in zip(zones, texts) if zone != MAIN for w in text.split(" ")]
-            stream += words
-            page += [i] * len(words)
-        covered, at, out = repeated_words(stream, np.array(page, np.int64), length, min_pages), 0, []
-        for zones, texts in zip(frame["zones"], frame["texts"]):
-            kept, has_main = [], MAIN in zones
-            for zone, text in zip(zones, texts):
-                if zone == MAIN:
-                    kept.append(text)
+    def strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"host": frame["host"], "page": frame["page"], "undecided": [OPEN in z and MAIN not in z for z in frame["zones"]],
+                                "strings": [np.unique(string_hashes(outer_words(z, t), length)) for z, t in zip(frame["zones"], frame["texts"])]})
+
+    def decide(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            out = []
+            for zones, texts, known in zip(frame["zones"], frame["texts"], frame["known"]):
+                if MAIN in zones or known is None:
+                    wanted = MAIN if MAIN in zones else OPEN
+                    out.append("\n".join(text for zone, text in zip(zones, texts) if zone == wanted))
                     continue
-                words = text.split(" ")
-                unique = [w for w, known in zip(words, covered[at:at + len(words)]) if not known]
-                at += len(words)
-                if zone == OPEN and unique and not has_main:
-                    kept.append(" ".join(unique))
-            out.append("\n".join(kept))
-        return pd.DataFrame({"id": frame["id"], "url": frame["url"], "text": out})
+                words, kept, at = outer_words(zones, texts), [], 0
+                start = np.flatnonzero(np.isin(string_hashes(words, length), known))
+                change = np.bincount(start, minlength=len(words) + 1) - np.bincount(start + length, minlength=len(words) + 1)
+                covered = np.cumsum(change) > 0
+                for zone, text in zip(zones, texts):
+                    block = text.split(" ")
+                    unique = [w for w, gone in zip(block, covered[at:at + len(block)]) if not gone]
+                    at += len(block)
+                    if zone == OPEN and unique:
+                        kept.append(" ".join(unique))
+                out.append("\n".join(kept))
+            yield pd.DataFrame({"id": frame["id"], "url": frame["url"], "text": out})
 
     read = pages.mapInPandas(blocks, "id long, url string, host string, zones array<int>, texts array<string>")
-    # One key of host and part: a large host's groups then go to different tasks.
-    part = F.pmod(F.xxhash64("id", "url"), F.coalesce("groups", F.lit(1)))
-    dealt = read.join(groups, "host", "left").select("id", "url", "zones", "texts", F.xxhash64("host", part).alias("part"))
-    found = dealt.groupBy("part").applyInPandas(decide, "id long, url string, text string")
-    return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")
+    read = read.withColumn("page", F.xxhash64("host", "texts"))
+    found = read.select("host", "page", "zones", "texts").mapInPandas(strings, "host string, page long, undecided boolean, strings array<long>")
+    found = found.select("page", "undecided", F.explode("strings").alias("string"), "host").select(
+        "page", "undecided", "string", F.xxhash64("host", "string").alias("key"))
+    often = cut_lineage(found.select("key", "page").distinct().groupBy("key").agg(F.count("*").alias("on"))
+                        .where(F.col("on") >= min_pages).select("key"))
+    often = F.broadcast(often) if often.count() <= BROADCAST_STRINGS else often
+    known = cut_lineage(found.where("undecided").join(often, "key").groupBy("page").agg(F.collect_set("string").alias("known")))
+    size = known.agg(F.sum(F.size("known") + 1)).first()[0] or 0
+    known = F.broadcast(known) if size <= BROADCAST_STRINGS else known
+    texts = read.join(known, "page", "left").select("id", "url", "zones", "texts", "known").mapInPandas(decide, "id long, url string, text string")
+    return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")

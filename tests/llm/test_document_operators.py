@@ -272,3 +272,14 @@ def test_main_text(spark):
     got = {x["page_id"]: x["text"] for x in html_text.main_text(pages).collect()}
     assert got == {1: "A & B\none two\nthree", 2: "First page tells its own story", 3: "Second page has another one", 4: "Third", 5: "", 6: "", 7: "cut", 8: "stays"}
     assert html_text.main_text(pages.limit(0)).count() == 0
+
+
+def test_host_strings_count_different_pages_of_the_whole_host(spark):
+    """A text on three equal pages stays; a notice on three of 900 pages goes."""
+    r = random.Random(15)
+    notice = "This site is run by volunteers and lives on your kind gifts"
+    texts = {i: f"{some_text(r, 20)} {i}" for i in range(900)}
+    rows = [(i, "http://large.example/", f"<p>{t}</p>" + (f"<div>{notice}</div>" if i % 300 == 0 else "")) for i, t in texts.items()]
+    rows += [(i, "http://small.example/", f"<p>{texts[1]}</p>") for i in range(900, 903)]
+    got = {x["page_id"]: x["text"] for x in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == texts | dict.fromkeys(range(900, 903), texts[1])
