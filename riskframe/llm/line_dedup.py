@@ -20,12 +20,12 @@ BROADCAST_BYTES = 64 << 20
 
 
 def boilerplate_lines(docs: DataFrame, *, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text", ratio: float = 0.1,
-                      min_pages: int = 10) -> DataFrame:
+                      min_pages: int = 3) -> DataFrame:
     """(host, lines): hashes of the lines on more than ``ratio`` of the host's different pages.
 
     A group of near duplicates counts as one page with the lines of all its
     members, and so do all pages without words. A line must stand on at least
-    ``min_pages`` pages, so that small hosts lose nothing by chance. A
+    ``min_pages`` pages to count as repeated; above that the ratio decides. A
     host has at most 1/``ratio`` times its mean lines a page in this table.
     """
     pages = docs.where(F.col(text_col).isNotNull()).select(
@@ -43,7 +43,7 @@ def boilerplate_lines(docs: DataFrame, *, id_col: str = "doc_id", host_col: str
 
 
 def drop_boilerplate_lines(docs: DataFrame, *, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text", ratio: float = 0.1,
-                           min_pages: int = 10) -> DataFrame:
+                           min_pages: int = 3) -> DataFrame:
     """``docs`` with boilerplate lines removed from the text, and ``n_lines`` and ``n_dropped`` added.
 
     Every row stays, repeated rows included; rows with a null host form one

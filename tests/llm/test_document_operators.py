@@ -221,6 +221,13 @@ def test_near_copies_of_a_page_keep_their_lines(spark):
     assert got == {i: text.removeprefix("Follow us\n") for i, text in copies + others}
 
 
+def test_small_hosts_lose_their_footer(spark):
+    r = random.Random(16)
+    texts = {i: some_text(r, 30) for i in range(12)}
+    rows = [(i, t + ("\nAll rights reserved" if i < 9 else "")) for i, t in texts.items()]
+    assert {x["doc_id"]: x["text"] for x in line_dedup.drop_boilerplate_lines(frame(spark, rows, source="a")).collect()} == texts
+
+
 def test_toxicity_sees_disguised_words(spark):
     r = random.Random(4)
     # Made-up documents: every second one is toxic by one of two words.
