@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import (decontamination, fingerprints, html_text, languages, line_dedup, near_duplicates, packing, quality, suffix_dedup,
-                           toxicity)
+from riskframe.llm import (decontamination, exact_search, fingerprints, html_text, languages, line_dedup, near_duplicates, packing,
+                           quality, source_divergence, suffix_dedup, toxicity, whitening)
 from riskframe.sources.tables import read_table
 
 
@@ -98,3 +98,25 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page."""
     found = html_text.main_text(read_table(spark, base, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def source_word_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Words that a source uses more than its language does, and the distances between the sources of a language."""
+    return source_divergence.audit(read_table(spark, base, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The ten embeddings with the largest inner product, for every hundredth embedding."""
+    rows = read_table(spark, base, "embeddings")
+    return exact_search.top_k(rows, rows.where("vec_id % 100 = 0"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding on the eight leading components, each with unit deviation, and how well that worked."""
+    rows, how = read_table(spark, base, "embeddings"), {"scale": 1024, "offset": 100_000}
+    model = whitening.fit(rows, **how)
+    error = whitening.identity_error(rows, model, **how)
+    explained = F.array(*[F.lit(float(x)) for x in model.explained])
+    made = whitening.whiten(rows, model, **how).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return made.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.element_at(explained, F.col("at") + 1).alias("explained"), F.lit(error).alias("identity_error"))
