@@ -65,7 +65,8 @@ def word_counts(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lan
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n)
                           for n, c in (("lang", lang_col), ("source", source_col), ("text", text_col))])
     parts = texts.mapInArrow(run, "lang string, source string, word string, n long, docs long")
-    return parts.groupBy("lang", "source", "word").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # One shuffle by language and word also serves whoever sums over the sources.
+    return parts.repartition("lang", "word").groupBy("lang", "source", "word").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def share(n: Column | str, total: Column | str, words: Column | str) -> Column:
@@ -141,12 +142,14 @@ def audit(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", so
     documents of the language count. Null text, languages and sources count as
     empty; ties go in UTF-8 order. An empty table has no rows.
     """
-    counted = cut_lineage(word_counts(docs, text_col=text_col, lang_col=lang_col, source_col=source_col))
-    words = (counted.where("word != ''").groupBy("lang", "word").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-             .where(F.col("docs") >= min_docs).drop("docs"))
-    kept = counted.drop("docs").join(words, ["lang", "word"])
+    counted = word_counts(docs, text_col=text_col, lang_col=lang_col, source_col=source_col)
+    same = Window.partitionBy("lang", "word")
+    counted = cut_lineage(counted.withColumns({"lang_n": F.sum("n").over(same), "docs": F.sum("docs").over(same)})
+                          .where((F.col("docs") >= min_docs) | (F.col("word") == "")).drop("docs"))
+    kept = counted.where("word != ''")
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    langs = words.groupBy("lang").agg(F.count("*").alias("vocabulary"), F.sum("lang_n").alias("lang_total"))
+    langs = (kept.select("lang", "word", "lang_n").distinct().groupBy("lang")
+             .agg(F.count("*").alias("vocabulary"), F.sum("lang_n").alias("lang_total")))
     groups = (counted.where("word = ''").select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
               .fillna(0, ["total", "vocabulary", "lang_total"]))
     groups = cut_lineage(groups)
