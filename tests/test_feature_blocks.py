@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.operators import blocks
 from riskframe.plans import recipes
 from riskframe.streaming.scoring import stream_score
 
@@ -37,8 +40,90 @@ def test_screen_keeps_correlated_statistics(spark):
     spine = spark.createDataFrame([(i, i % 2) for i in range(20)], "sk_id_curr long, target int")
     parts = spine.select("sk_id_curr", F.lit("all").alias("slice"), (F.col("target") * 3.0).alias("same"),
                          F.lit(1.0).alias("constant"), (F.col("sk_id_curr") - F.col("target")).cast("double").alias("other"))
-    assert recipes.screen(parts, spine, "b").columns == ["sk_id_curr", "b_all_same"]
-    assert recipes.screen(parts, spine, "b", errors=5.0).columns == ["sk_id_curr"]
+    kept = recipes.screen(parts, spine)
+    assert blocks.slot_names(kept) == ["all_same"]
+    assert {(r["sk_id_curr"], r["features"][0]) for r in kept.collect()} == {(i, 3.0 * (i % 2)) for i in range(20)}
+
+
+def brute_fill(x: pd.Series, y: pd.Series) -> pd.Series | None:
+    """The treatment of one statistic's nulls, written out over all rows."""
+    share = x.isna().mean()
+    if share > 0.8:
+        return None
+    if share > 0.5:
+        best = None
+        low, high = x.min(), x.max()
+        for edges in ([low + k * (high - low) / 6 for k in range(1, 6)], sorted({x.quantile(k / 6) for k in range(1, 6)})):
+            bins = x.map(lambda v, e=edges: 0 if np.isnan(v) else 1 + sum(v > q for q in e))
+            e, n = (pd.Series({b: max(((bins == b) & (y == v)).sum(), 0.5) for b in set(bins)}) / (y == v).sum() for v in (1, 0))
+            value = (np.log(e / n) * (e - n)).sum()
+            if best is None or value > best[0]:
+                best = (value, bins)
+        return best[1].astype(float)
+    fills = [0.0, x.min() / 2, *([x.mean(), x.median()] if share <= 0.2 else [])]
+    scores = [round(abs(np.corrcoef(x.fillna(v), y)[0, 1]), 12) if x.isna().any() else 0 for v in fills]
+    return x.fillna(fills[int(np.argmax(scores))])
+
+
+def test_vectors_equal_columns_treated_one_by_one(spark):
+    r = np.random.default_rng(4)
+    y = pd.Series(r.integers(0, 2, 200))
+    rows = []
+    for s, missing in (("all", 0.0), ("few", 0.15), ("some", 0.4), ("half", 0.65), ("rare", 0.9)):
+        for i in np.flatnonzero(r.random(200) >= missing):
+            rows.append((int(i), s, float(r.normal() + y[i]), float(round(r.normal() * 3 - y[i])), None if r.random() < 0.1 else float(y[i])))
+    parts = spark.createDataFrame(rows, "sk_id_curr long, slice string, a double, b double, c double")
+    spine = spark.createDataFrame([*[(i, int(v)) for i, v in enumerate(y)], (999, 1)], "sk_id_curr long, target int")
+    made = blocks.screened_block(parts, spine, "sk_id_curr", "target", 0.1)
+    got = pd.DataFrame({r["sk_id_curr"]: r["features"].toArray() for r in made.collect()}, index=blocks.slot_names(made)).T.sort_index()
+    want = {}
+    for (s, c), x in parts.toPandas().melt(["sk_id_curr", "slice"]).groupby(["slice", "variable"]):
+        x = x.set_index("sk_id_curr")["value"].reindex(range(200))
+        known = x.notna()
+        if abs(np.corrcoef(x[known], y[known])[0, 1]) > 0.1 and (filled := brute_fill(x, y)) is not None:
+            want[f"{s}_{c}"] = filled
+    assert list(got.columns) == list(want) and len(want) > 8
+    assert np.allclose(got, pd.DataFrame(want))
+
+
+def test_merged_blocks_keep_names_and_small_plans(spark):
+    spine = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "k long, y int")
+    a = blocks.column_block(spark.createDataFrame([(1, 5.0, None), (2, 6.0, 7.0)], "k long, u double, v double"), "k", ["u", "v"])
+    b = blocks.column_block(spark.createDataFrame([(3, 8)], "k long, u int"), "k", ["u"])
+    both = blocks.merge_blocks(spine, {"a": a, "b": b}, "k")
+    assert blocks.slot_names(both) == ["a_u", "a_v", "b_u"]
+    got = {r["k"]: list(r["selected"]) for r in blocks.select_slots(both, ["b_u", "a_u"]).collect()}
+    assert got == {1: [0, 5], 2: [0, 6], 3: [8, 0]}
+
+    def steps(n: int) -> int:
+        rows = spark.createDataFrame([(1, "all", [0.5] * n)], "k long, slice string, stats array<double>")
+        made = blocks.vectors(rows, [blocks.Slot("all", i, f"s{i}", 0.0) for i in range(n)], "k")
+        plan = made._jdf.queryExecution().optimizedPlan()
+        assert "from_json" not in plan.toString()
+        return plan.treeString().count("\n")
+
+    assert steps(2) == steps(2000)
+
+
+def test_two_party_tables(spark, data_root):
+    """One run makes every block; each has an applicant once, finite values and slots of its own."""
+    base = f"{data_root}/sf0.01"
+    guest = recipes.vertical_dataset(spark, base)
+    applicants = {r["sk_id_curr"]: r["target"] for r in recipes.label_spine(spark, base).collect()}
+    got = guest.toPandas()
+    bad, good = (got["target"] == 1).sum(), (got["target"] == 0).sum()
+    assert bad == sum(applicants.values()) and good == min(int(1.5 * bad), len(applicants) - bad)
+    assert len(got.columns) == 32 and got["sk_id_curr"].is_unique and not got.isna().any().any()
+    assert all(applicants[k] == v for k, v in zip(got["sk_id_curr"], got["target"]))
+    host = spark.table("riskframe.vertical_host")
+    assert host.columns == ["sk_id_curr", "features"] and host.count() == len(applicants)
+    assert {n.split("_")[0] for n in blocks.slot_names(host)} == {"card", "payment", "pos", "prior"}
+    for name in ("bureau", "bureau_balance", "credit_card", "installment", "pos_cash", "previous_application"):
+        block = spark.table(f"riskframe.{name}_features")
+        names = blocks.slot_names(block)
+        values = np.array([r["features"].toArray() for r in block.collect()])
+        assert len(set(names)) == len(names) == values.shape[1] > 10 and np.isfinite(values).all(), name
+        assert block.select("sk_id_curr").distinct().count() == len(values) <= len(applicants)
 
 
 def test_named_stream_job_scores_only_new_files(spark, tmp_path):
