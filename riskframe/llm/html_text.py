@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from riskframe.llm.textbytes import mix
 from riskframe.session import cut_lineage, ship_package
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
-ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+#: A quote only opens a string right after an equals sign; elsewhere it is a letter like any other.
+VALUE = r"=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*)"
+MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:{VALUE}|[^>])*)(?:>|\Z)", re.S)
+ATTRIBUTE = re.compile(rf"([^\s=/\"'>]+)(?:\s*({VALUE}))?")
 #: Elements whose content is text for the browser, not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 #: Elements without an end tag.
@@ -34,29 +36,40 @@ ASIDE = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "template",
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "math", "meter", "output", "progress", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
           "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-#: Words in class, id or role that mark a block as no main text.
+#: Names in class, id or role that mark a block as no main text, alone or at the end of a longer name ("site-footer").
 MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
          "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar",
          "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social",
          "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Beginnings of names that describe a page's layout and not the block itself ("has-sidebar").
+LAYOUT = {"has", "hide", "is", "no", "not", "show", "with", "without"}
 MAIN, ASIDE_ZONE, OPEN = 0, 1, 2
 #: More repeated strings than this are joined by a shuffle in place of a broadcast.
 BROADCAST_STRINGS = 4_000_000
 
 
+def names_in(value: str) -> set[str]:
+    """The names of an attribute, each whole and by its last part."""
+    found = set()
+    for name in value.split():
+        parts = re.split(r"[-_]+", name)
+        found |= {name} if parts[0] in LAYOUT else {name, parts[-1]}
+    return found
+
+
 def is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
     """Whether an element's tag or attributes say that it is no main text."""
     if tag in ASIDE or tag == "header" and not inside_article:
         return True
     if not attributes:
         return False
-    for name, a, b, c in ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), (a or b or c).lower()
+    for name, value in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value[1:].strip(" \t\r\n\f\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
             return True
-        if name in ("class", "id", "role") and tag not in ("body", "html", "article", "main") and MARKS & set(re.split(r"[^a-z]+", value)):
+        if name in ("class", "id", "role") and tag not in ("body", "html", "article", "main") and MARKS & names_in(value):
             return True
-        if name in ("class", "id") and tag == "article" and {"comment", "comments", "reply"} & set(re.split(r"[^a-z]+", value)):
+        if name in ("class", "id") and tag == "article" and {"comment", "comments", "reply"} & names_in(value):
             return True
     return False
 
@@ -94,7 +107,12 @@ def read_blocks(page: str) -> list[tuple[int, str]]:
             at = end.start() if end else len(page)
         if tag in VOID or tag in RAW or found[3].endswith("/"):
             continue
-        if aside:
+        if aside and aside not in ASIDE and tag in ("article", "main") and not any(zone == MAIN for zone, _ in blocks) \
+                and not is_aside(tag, found[3], False):
+            # An element that holds the page's first article is its frame, whatever its name says.
+            aside, depth = "", 0
+            article.append(tag)
+        elif aside:
             depth += tag == aside
         elif is_aside(tag, found[3], bool(article)):
             aside, depth = tag, 1

@@ -290,3 +290,18 @@ def test_host_strings_count_different_pages_of_the_whole_host(spark):
     rows += [(i, "http://small.example/", f"<p>{texts[1]}</p>") for i in range(900, 903)]
     got = {x["page_id"]: x["text"] for x in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == texts | dict.fromkeys(range(900, 903), texts[1])
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p title=Bob's>first text</p><p>it's the second</p>", "first text\nit's the second"),
+    ("<p title = \"a > b\" lang='x>y' data-a=b\"c>shown</p>", "shown"),
+    ("<a href=\"open>broken</a> rest", "broken rest"),
+    ("<div class='content has-sidebar'><article>whole</article></div>", "whole"),
+    ("<article>one<div class='related-work'>two</div><div class='site-footer'>no</div></article>", "one\ntwo"),
+    ("<div id=menu>links<article>the story</article></div><div class=comments><article>a reader</article></div>", "the story"),
+    ("<nav><article>teaser</article></nav><main>the story</main>", "the story"),
+])
+def test_page_blocks_keep_article_text(page, text):
+    blocks = html_text.read_blocks(page)
+    best = min(zone for zone, _ in blocks if zone != html_text.ASIDE_ZONE)
+    assert "\n".join(t for zone, t in blocks if zone == best) == text
