@@ -85,31 +85,82 @@ def group_fills(df: DataFrame, column: str, group: str) -> DataFrame:
     )
 
 
-def ordered_fills(df: DataFrame, column: str, partition_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+#: An entity with more rows is cut into segments of about this many.
+SEGMENT_ROWS = 1 << 20
+
+
+def _nearest_known(df: DataFrame, column: str, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Add the row's position ``_p`` and the nearest known cells before (``_a``) and after (``_b``), itself included."""
+    window = Window.partitionBy(*keys).orderBy(*order_by)
+    placed = df.withColumn("_p", F.row_number().over(window).cast("long"))
+    known = F.when(F.col(column).isNotNull(), F.struct(F.col(column).cast("double").alias("x"), F.col("_p").alias("p")))
+    return placed.select("*", F.last(known, True).over(window.rowsBetween(Window.unboundedPreceding, 0)).alias("_a"),
+                         F.first(known, True).over(window.rowsBetween(0, Window.unboundedFollowing)).alias("_b"))
+
+
+def _with_facts(df: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a small table of facts per key, null being a key like any other."""
+    facts = F.broadcast(facts.withColumnsRenamed({k: f"_k{i}" for i, k in enumerate(keys)}))
+    return df.join(facts, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]).drop(*[f"_k{i}" for i in range(len(keys))])
+
+
+def _nearest_known_in_segments(df: DataFrame, column: str, keys: Sequence[str], order_by: Sequence[str],
+                               segment_rows: int) -> DataFrame:
+    """As :func:`_nearest_known`, with every entity cut into ranges of its order that different tasks work on.
+
+    Each range reports its length and its outermost known cells; these few rows
+    give every range what lies before and after it.
+    """
+    at = F.col(order_by[0]).cast("double")
+    most = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    probs = [i / (most // segment_rows + 1) for i in range(1, most // segment_rows + 1)]
+    edges = df.groupBy(*keys).agg(F.percentile_approx(at, probs, 10000).alias("_edges"))
+    # One row per large entity.
+    cut = _with_facts(df, edges, keys).withColumn("_s", F.size(F.filter("_edges", lambda e: e < at))).drop("_edges")
+    segment = [*keys, "_s"]
+    local = _nearest_known(cut, column, segment, order_by)
+    ends = local.groupBy(*segment).agg(F.count(F.lit(1)).alias("_n"), F.max_by("_a", "_p").alias("_last"), F.min_by("_b", "_p").alias("_first"))
+    order = Window.partitionBy(*keys).orderBy("_s")
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+
+    def moved(cell: Column, by: Column) -> Column:
+        return F.when(cell.isNotNull(), F.struct(cell["x"].alias("x"), (cell["p"] + by).alias("p")))
+
+    ends = ends.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    ends = ends.select(*segment, "_off", moved(F.col("_last"), F.col("_off")).alias("_last"), moved(F.col("_first"), F.col("_off")).alias("_first"))
+    ends = ends.select(*segment, "_off", F.last("_last", True).over(before).alias("_before"), F.first("_first", True).over(after).alias("_after"))
+    joined = _with_facts(local, ends, segment)
+    return joined.select(*df.columns, (F.col("_p") + F.col("_off")).alias("_p"),
+                         F.coalesce(moved(F.col("_a"), F.col("_off")), "_before").alias("_a"),
+                         F.coalesce(moved(F.col("_b"), F.col("_off")), "_after").alias("_b"))
+
+
+def ordered_fills(df: DataFrame, column: str, partition_by: Sequence[str], order_by: Sequence[str],
+                  segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """Add ``forward``, ``backward`` and ``interpolated`` fills along an ordered entity series.
 
     Interpolation is linear in row position within the entity; leading nulls
-    stay null and trailing nulls take the last non-null value.
+    stay null and trailing nulls take the last non-null value. An entity with
+    more than ``segment_rows`` rows is filled by several tasks; its first order
+    column must then be a number or a time without nulls.
     """
-    x = F.col(column).cast("double")
-    base = Window.partitionBy(*partition_by).orderBy(*order_by)
-    before = base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = base.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    pos = F.row_number().over(base)
-    staged = df.withColumn("_p", pos)
-    p = F.col("_p")
-    seen = F.when(x.isNotNull(), p)
-    staged = staged.select(
-        "*",
-        F.last(x, True).over(before).alias("_a"), F.last(seen, True).over(before).alias("_i"),
-        F.first(x, True).over(after).alias("_b"), F.first(seen, True).over(after).alias("_j"),
-    )
-    a, i, b, j = F.col("_a"), F.col("_i"), F.col("_b"), F.col("_j")
-    interp = (F.when(x.isNotNull(), x)
-              .when(a.isNull(), F.lit(None).cast("double"))
-              .when(b.isNull(), a)
-              .otherwise(a + (b - a) * (p - i) / (j - i)))
-    return staged.select(*df.columns, a.alias("forward"), b.alias("backward"), interp.alias("interpolated"))
+    keys = list(partition_by)
+    # At most rows / segment_rows entities.
+    large = df.groupBy(*keys).count().where(F.col("count") > segment_rows).select(*keys)
+    found = large.collect()
+    if found:
+        hot = F.broadcast(df.sparkSession.createDataFrame(found, large.schema).alias("_l"))
+        same = [F.col(f"_r.{k}").eqNullSafe(F.col(f"_l.{k}")) for k in keys]
+        small = _nearest_known(df.alias("_r").join(hot, same, "left_anti"), column, keys, order_by)
+        staged = small.unionByName(_nearest_known_in_segments(
+            df.alias("_r").join(hot, same, "left_semi"), column, keys, order_by, segment_rows))
+    else:
+        staged = _nearest_known(df, column, keys, order_by)
+    a, b = F.col("_a"), F.col("_b")
+    interp = (F.when(F.col(column).isNotNull(), F.col(column).cast("double"))
+              .when(a.isNull() | b.isNull(), a["x"])
+              .otherwise(a["x"] + (b["x"] - a["x"]) * (F.col("_p") - a["p"]) / F.nullif(b["p"] - a["p"], F.lit(0))))
+    return staged.select(*df.columns, a["x"].alias("forward"), b["x"].alias("backward"), interp.alias("interpolated"))
 
 
 def minmax_scale_exprs(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GROUP_SMALL = 1 << 20
+#: Rows of a group whose values are listed column by column.
+LISTED_ROWS = 1 << 17
 BRACKET_VALUES = 1 << 17
 MIN_ACCURACY = 10000
 
@@ -63,6 +65,41 @@ def grouped_exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, prob
     return small.unionByName(_large_group_quantiles(large, keys, probs, output, max(r["_rows"] for r in found)))
 
 
+def _at_rank(values: Column, p: float) -> Column:
+    """The interpolated value at rank ``(n - 1) * p`` of a sorted array."""
+    rank = (F.size(values) - 1) * F.lit(float(p))
+    low, high = F.floor(rank).cast("int"), F.ceil(rank).cast("int")
+    a, b = F.get(values, low), F.get(values, high)
+    return F.when(a == b, a).otherwise((high - rank) * a + (rank - low) * b)
+
+
+def column_group_quantiles(df: DataFrame, keys: Sequence[str], columns: Sequence[str], probs: Sequence[float],
+                           output: str = "q", small_group: int = LISTED_ROWS) -> DataFrame:
+    """Per group, an array with the interpolated quantiles (an array, or null without values) of each column.
+
+    As :func:`grouped_exact_quantiles`, but the values of small groups are
+    listed and sorted; only the rows of large groups are copied once per column.
+    """
+    keys = list(keys)
+    rows = df.select(*keys, *[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c) for c in columns])
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    found = counts.filter(F.col("_rows") > small_group).collect()
+
+    def listed(part: DataFrame) -> DataFrame:
+        lists = part.groupBy(*keys).agg(F.array(*[F.sort_array(F.collect_list(c)) for c in columns]).alias(output))
+        return lists.withColumn(output, F.transform(output, lambda v: F.when(F.size(v) > 0, F.array(*[_at_rank(v, p) for p in probs]))))
+
+    if not found:
+        return listed(rows)
+    large_keys = F.broadcast(df.sparkSession.createDataFrame(found, counts.schema))
+    same = [F.col(f"_s.{k}").eqNullSafe(F.col(f"_l.{k}")) for k in keys]
+    small = listed(rows.alias("_s").join(large_keys.alias("_l"), same, "left_anti"))
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).alias("_v")) for c in columns]))
+    long = rows.alias("_s").join(large_keys.alias("_l"), same, "left_semi").select(*keys, cells)
+    large = grouped_exact_quantiles(long, [*keys, "_c"], "_v", probs, small_group=small_group)
+    return small.unionByName(large.groupBy(*keys).agg(F.array(*[F.max(F.when(F.col("_c") == c, F.col("q"))) for c in columns]).alias(output)))
+
+
 def _large_group_quantiles(rows: DataFrame, keys: list[str], probs: list[float], output: str,
                            most: int) -> DataFrame:
     """Quantiles of groups too large for one buffer; ``most`` is the size of the largest."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.impute import group_fills
@@ -238,3 +238,28 @@ SELECT b.sk_id_bureau, b.sk_id_curr,
   coalesce(b.amt_credit_sum_debt, g.md, t.m) AS group_median
 FROM bureau_credit b JOIN g USING (sk_id_curr), t
 """
+
+
+def arrears_roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often credits move from one monthly status to each other one in the following month, and from what share.
+
+    Copies of a month count once and gaps between months give no step.
+    """
+    months = read_table(spark, base_dir, "bureau_month").groupBy("sk_id_bureau", "months_balance").agg(F.min("status").alias("status"))
+    line = Window.partitionBy("sk_id_bureau").orderBy("months_balance")
+    steps = months.select("sk_id_bureau", F.col("status").alias("from_status"), F.lead("status").over(line).alias("to_status"),
+                          (F.lead("months_balance").over(line) - F.col("months_balance")).alias("gap")).where("gap = 1")
+    per_credit = steps.groupBy("from_status", "to_status", "sk_id_bureau").agg(F.count(F.lit(1)).alias("n"))
+    rates = per_credit.groupBy("from_status", "to_status").agg(F.sum("n").alias("steps"), F.count(F.lit(1)).alias("credits"))
+    # At most one row per pair of statuses.
+    return rates.withColumn("share", F.col("steps") / F.sum("steps").over(Window.partitionBy("from_status")))
+
+
+ARREARS_ROLL_RATES_SQL = """
+WITH m AS (SELECT DISTINCT sk_id_bureau, months_balance, status FROM bureau_month),
+s AS (SELECT a.sk_id_bureau, a.status AS from_status, b.status AS to_status
+      FROM m a JOIN m b ON a.sk_id_bureau = b.sk_id_bureau AND b.months_balance = a.months_balance + 1)
+SELECT from_status, to_status, count(*) AS steps, count(DISTINCT sk_id_bureau) AS credits,
+  count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS share
+FROM s GROUP BY from_status, to_status
+"""

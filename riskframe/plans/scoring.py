@@ -106,13 +106,13 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def register_party_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Register the applicant table as ``party_guest.applicant`` in 10 partitions and read it back.
+    """Register the applicant table as ``party_guest.applicant`` in 10 buckets of its key and read it back.
 
     The raw file is read with the declared applicant schema, so a delivery
     with a changed column type fails here instead of in a later job.
     """
     raw = read_table(spark, base_dir, "applicant", APPLICANT)
-    stored = register_table(spark, raw, "party_guest", "applicant", partitions=10)
+    stored = register_table(spark, raw, "party_guest", "applicant", partitions=10, key=KEY)
     return stored.select(KEY, LABEL, "amt_income_total", "amt_credit")
 
 

@@ -1,4 +1,4 @@
-"""Catalog tables: named party tables in a namespace with a fixed partition count."""
+"""Catalog tables: named party tables in a namespace, stored in buckets of their key."""
 
 from __future__ import annotations
 
@@ -8,19 +8,29 @@ from riskframe.session import storage_root
 
 
 def write_table(df: DataFrame, namespace: str, name: str, partitions: int | None = None,
-                partition_by: str | None = None) -> DataFrame:
+                partition_by: str | None = None, key: str | None = None) -> DataFrame:
     """Write ``df`` as ``namespace.name`` (replacing it) and return the stored table.
 
     Returning the stored table cuts the lineage: later steps read the written
     files instead of recomputing the plan. The table has a folder of its own
     outside the database's, so a later session that shares the storage but not
     the catalog replaces it too.
+
+    With a ``key`` the rows are stored sorted in ``partitions`` buckets of it
+    (by default as many as the session's shuffle partitions). Joins and roll-ups
+    on the key of tables with equally many buckets then need no shuffle.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    if partitions is not None:
+    buckets = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if key is not None:
+        # Dealt like the buckets, so each task writes one file.
+        df = df.repartition(buckets, key)
+    elif partitions is not None:
         df = df.repartition(partitions)
     writer = df.write.mode("overwrite").format("parquet").option("path", f"{storage_root(spark)}/tables/{namespace}/{name}")
+    if key is not None:
+        writer = writer.bucketBy(buckets, key).sortBy(key)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.saveAsTable(f"`{namespace}`.`{name}`")
@@ -29,12 +39,5 @@ def write_table(df: DataFrame, namespace: str, name: str, partitions: int | None
 
 def register_table(spark: SparkSession, df: DataFrame, namespace: str, name: str,
                    partitions: int = 10, key: str | None = None) -> DataFrame:
-    """Register a party's raw table under ``namespace.name`` in ``partitions`` files.
-
-    With a key the rows are hash-partitioned on it, so later joins and
-    roll-ups on that key find the rows of one entity together.
-    """
-    if key is not None:
-        df = df.repartition(partitions, key)
-        return write_table(df, namespace, name)
-    return write_table(df, namespace, name, partitions=partitions)
+    """Register a party's raw table under ``namespace.name`` in ``partitions`` files, or buckets if it has a key."""
+    return write_table(df, namespace, name, partitions=partitions, key=key)

@@ -12,8 +12,8 @@ import pytest
 
 from oracle import mismatches
 from riskframe.plans import applicant, bureau, card_users, loan_profiles, loans, parties, scorecards, scoring
+from riskframe.streaming import browsing, traffic
 from riskframe.streaming import scoring as stream_scoring
-from riskframe.streaming import traffic
 
 JOBS = [
     (applicant.bin_equal_width, applicant.BIN_EQUAL_WIDTH_SQL),
@@ -62,6 +62,8 @@ JOBS = [
     (loan_profiles.prior_category_crosses, loan_profiles.PRIOR_CATEGORY_CROSSES_SQL),
     (scorecards.score_bands, scorecards.SCORE_BANDS_SQL),
     (traffic.scoring_traffic, traffic.SCORING_TRAFFIC_SQL),
+    (browsing.browse_day_totals, browsing.BROWSE_DAY_TOTALS_SQL),
+    (bureau.arrears_roll_rates, bureau.ARREARS_ROLL_RATES_SQL),
 ]
 
 
