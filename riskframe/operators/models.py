@@ -161,15 +161,19 @@ def boost_with_patience(train: DataFrame, valid: DataFrame, features: Sequence[s
     ``first_chunk`` rounds (default ``max_rounds``); if the stopping round is
     not reached by then it is refitted once with ``max_rounds``, and if it
     stops earlier the model is refitted with exactly that many rounds. Returns the model, per-round train and
-    validation loss (weighted mean log loss), and the stopping round R.
+    validation loss (mean log loss, every row counting the same), and the stopping round R.
     """
+    if weight:
+        even = {weight: F.lit(1.0)}
+        judged = [df.withColumns(even) for df in (train, valid)]
+    else:
+        judged = [train, valid]
     rounds = min(first_chunk or max_rounds, max_rounds)
     while True:
         model = fit_chain(train, features, gbt(label, weight, max_iter=rounds, **params))
         booster, vec = model.stages[-1], model.stages[0]
         # Spark's logistic loss is twice the mean log loss.
-        tr = [x / 2 for x in booster.evaluateEachIteration(vec.transform(train))]
-        va = [x / 2 for x in booster.evaluateEachIteration(vec.transform(valid))]
+        tr, va = ([x / 2 for x in booster.evaluateEachIteration(vec.transform(df))] for df in judged)
         stop = stopping_round(va, patience) or max_rounds
         if stop == len(va):
             return model, tr, va, stop

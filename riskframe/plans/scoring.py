@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.impute import column_stats
+from riskframe.operators.boosting import Trees, areas_by_round, length_by_area, margins_by_round
 from riskframe.operators.metrics import classification_metrics, loss_metrics, roc_auc
 from riskframe.operators.models import (
-    StandardScaling, assemble, boost_with_patience, fit_chain, logistic, positive_probability,
+    StandardScaling, assemble, boost_with_patience, fit_chain, gbt, logistic, positive_probability,
     positive_weight, split_counts,
 )
 from riskframe.operators.profiling import numeric_columns
 from riskframe.operators.sampling import kfold_assign, train_test_split
-from riskframe.session import fresh_path, storage_root
+from riskframe.session import cut_lineage, fresh_path, storage_root
 from riskframe.sources.catalog import register_table, write_table
 from riskframe.sources.csv import csv_scan_typed, csv_sink
 from riskframe.sources.models import load_model, save_model
@@ -203,12 +204,18 @@ def _save(spark: SparkSession, model: PipelineModel, model_id: str) -> str:
     return save_model(spark, model, model_id, version)
 
 
+def content_version(df: DataFrame) -> str:
+    """A name for the rows of a table that changes with them, whatever their order."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.pmod(F.xxhash64(*df.columns), F.lit(1 << 31))).alias("h")).first()
+    return f"{row['n']}-{row['h']}"
+
+
 _FITTED: dict[tuple, tuple] = {}
 
 
 def _train_with_patience(spark, base_dir, patience=50, max_rounds=500):
-    """The early-stopped default model; fitted once per application and dataset, then reused."""
-    memo = (spark.sparkContext.applicationId, base_dir, patience, max_rounds)
+    """The early-stopped default model; fitted once per application and content of the table, then reused."""
+    memo = (spark.sparkContext.applicationId, content_version(applicants(spark, base_dir)), patience, max_rounds)
     if memo not in _FITTED:
         data, feats = imputed_applicants(spark, base_dir)
         data = data.cache()
@@ -261,6 +268,37 @@ def select_by_importance(spark: SparkSession, base_dir: str, k: int = 30) -> Dat
     return applicants(spark, base_dir).select(KEY, LABEL, *top)
 
 
+def train_until_auc_stalls(spark: SparkSession, base_dir: str, patience: int = 50, max_rounds: int = 500,
+                           first_rounds: int = 100) -> DataFrame:
+    """Training and validation ROC area after every boosting round, until the validation area is ``patience`` rounds past its best.
+
+    The model cut after its best round is saved, and the features it splits on
+    are written as ``riskframe.applicant_feature_splits``, most splits first. Rounds
+    repeat when a fit is longer, so a short fit comes first and is only
+    extended if the area still grew at its end.
+    """
+    data, feats = imputed_applicants(spark, base_dir)
+    data = cut_lineage(data)
+    train = data.filter(F.col("side") == "train")
+    rounds = min(first_rounds, max_rounds)
+    while True:
+        model = fit_chain(train, feats, gbt(LABEL, "_w", max_iter=rounds, **TREE_PARAMS))
+        folder = _save(spark, model, "applicant_default_gbt_curve")
+        trees = Trees.read(spark, f"{folder}/stages/1_{model.stages[-1].uid}", model.stages[-1].treeWeights, TREE_PARAMS["max_depth"])
+        areas = areas_by_round(margins_by_round(model.stages[0].transform(data), trees, ["side"], LABEL), ["side"])
+        found = {(r["side"], r["round"]): r["auc"] for r in areas.collect()}
+        best, last = length_by_area([found.get(("test", i + 1)) for i in range(rounds)], patience, max_rounds)
+        if last <= rounds:
+            break
+        rounds = max_rounds
+    kept = fit_chain(train, feats, gbt(LABEL, "_w", max_iter=best, **TREE_PARAMS))
+    folder = _save(spark, kept, "applicant_default_gbt_best")
+    splits = split_counts(spark, f"{folder}/stages/1_{kept.stages[-1].uid}", feats)
+    write_table(splits.orderBy(F.desc("splits"), "feature"), NAMESPACE, "applicant_feature_splits")
+    rows = [(i, found.get(("train", i)), found.get(("test", i)), int(i == best)) for i in range(1, last + 1)]
+    return spark.createDataFrame(rows, "round int, train_auc double, valid_auc double, best int")
+
+
 def csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """The applicant table written as headed CSV and read back with its declared types.
 
