@@ -10,7 +10,7 @@ Documents that meet are gathered to clusters by their links to the smallest
 document of every key they hold; no pairs are listed. One common key is
 enough, as two documents may share each of their keys with another smallest one. Within a cluster the links are
 confirmed on the full shingle sets: a breadth-first search counts the common
-shingles of one document with all that are not reached yet. Clusters beyond a
+shingles of one document with all that share a rare one and are not reached yet. Clusters beyond a
 fixed size are dealt to blocks. Each block also gets the cluster's smallest
 document; only documents that do not hang together with it are then compared
 with the other blocks.
@@ -115,35 +115,81 @@ def sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """All places of the given ranges, one range after the other."""
+    return np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
+class Holders:
+    """Which sets list a term, for terms and sets that may still be asked for."""
+
+    def __init__(self, term: np.ndarray, holder: np.ndarray, terms: int):
+        order = np.argsort(term, kind="stable")
+        self.term, self.holder, self.terms = term[order], holder[order], terms
+        self.first = np.append(0, np.cumsum(np.bincount(term, minlength=terms)))
+
+    def of(self, terms: np.ndarray) -> np.ndarray:
+        start = self.first[terms]
+        return self.holder[spans(start, self.first[terms + 1] - start)]
+
+    def only(self, wanted: np.ndarray) -> Holders:
+        keep = wanted[self.holder]
+        return Holders(self.term[keep], self.holder[keep], self.terms)
+
+
 def linked(shingle_lists: list[np.ndarray], percent: int) -> np.ndarray:
-    """Component number of every set, linking sets whose likeness is at least ``percent`` / 100."""
+    """Component number of every set, linking sets whose likeness is at least ``percent`` / 100.
+
+    A breadth-first search. Shingles are put in one order, rare ones first. Two
+    sets that are alike then share a shingle among the first few of both: the
+    more a set must share, the fewer. Only sets that meet there are compared,
+    so a template in many sets doesn't bring them together. Sets already
+    reached leave the lists whenever half of the listed ones have been, so a
+    large group of near copies is not read once for each of its members.
+    """
     n = len(shingle_lists)
     sizes = np.array([len(x) for x in shingle_lists], np.int64)
-    values = np.concatenate(shingle_lists) if n else np.zeros(0, np.uint64)
-    owner = np.repeat(np.arange(n), sizes)
-    order = np.argsort(values, kind="stable")
-    held, owners = values[order], owner[order]
-    new = np.append(True, held[1:] != held[:-1]) if len(held) else np.zeros(0, bool)
-    first = np.append(np.flatnonzero(new), len(held))
-    term = np.empty(len(held), np.int64)
-    term[order] = np.cumsum(new) - 1
     cuts = np.append(0, np.cumsum(sizes))
-    component = np.full(n, -1)
-    for seed in range(n):
+    owner = np.repeat(np.arange(n), sizes)
+    names, term = np.unique(np.concatenate(shingle_lists) if n else np.zeros(0, np.uint64), return_inverse=True)
+    rank = np.empty(len(names), np.int64)
+    rank[np.argsort(np.bincount(term, minlength=len(names)), kind="stable")] = np.arange(len(names))
+    term = rank[term]
+    term = term[np.lexsort((term, owner))]
+    place = np.arange(len(term)) - cuts[owner]
+    # A set shares at least these shingles with a smaller set, and with one that is not smaller.
+    long = sizes + (percent * sizes) // -100 + 1
+    short = sizes + (2 * percent * sizes) // -(100 + percent) + 1
+    in_long, in_short = place < long[owner], place < short[owner]
+    smaller = Holders(term[in_short], owner[in_short], len(names))
+    larger = Holders(term[in_long], owner[in_long], len(names))
+    meets = np.where(in_long, np.diff(smaller.first)[term] > in_short, False) | np.where(in_short, np.diff(larger.first)[term] > 1, False)
+    alone = np.ones(n, bool)
+    alone[owner[meets]] = False
+    component = np.where(alone, np.arange(n), -1)
+    left, listed = int(n - alone.sum()), n
+    mine = np.zeros(len(names), bool)
+    for seed in np.flatnonzero(~alone):
         if component[seed] >= 0:
             continue
-        component[seed], reached = seed, [seed]
-        while reached:
+        component[seed], reached, left = seed, [seed], left - 1
+        while reached and left:
             x = reached.pop()
+            if 2 * left < listed:
+                smaller, larger, listed = smaller.only(component < 0), larger.only(component < 0), left
             terms = term[cuts[x]:cuts[x + 1]]
-            terms = terms[first[terms + 1] - first[terms] > 1]
-            length = first[terms + 1] - first[terms]
-            if not len(length):
+            near = np.append(smaller.of(terms[:long[x]]), larger.of(terms[:short[x]]))
+            near = np.unique(near[component[near] < 0])
+            if not len(near):
                 continue
-            place = np.repeat(first[terms] - np.cumsum(length) + length, length) + np.arange(length.sum())
-            common = np.bincount(owners[place], minlength=n)
-            near = np.flatnonzero((100 * common >= percent * (sizes[x] + sizes - common)) & (component < 0) & (common > 0))
+            mine[terms] = True
+            hits = np.append(0, np.cumsum(mine[term[spans(cuts[near], sizes[near])]]))
+            mine[terms] = False
+            ends = np.cumsum(sizes[near])
+            common = hits[ends] - hits[ends - sizes[near]]
+            near = near[100 * common >= percent * (sizes[x] + sizes[near] - common)]
             component[near] = seed
+            left -= len(near)
             reached.extend(near.tolist())
     return component
 

@@ -305,3 +305,29 @@ def test_page_blocks_keep_article_text(page, text):
     blocks = html_text.read_blocks(page)
     best = min(zone for zone, _ in blocks if zone != html_text.ASIDE_ZONE)
     assert "\n".join(t for zone, t in blocks if zone == best) == text
+
+
+def test_links_within_a_task_equal_all_pairs():
+    rng = np.random.default_rng(3)
+    for percent in (50, 75, 100):
+        for _ in range(40):
+            base = [rng.integers(0, 40, rng.integers(1, 20)) for _ in range(3)]
+            sets = []
+            for _ in range(rng.integers(1, 25)):
+                kept = base[rng.integers(3)]
+                sets.append(np.unique(np.append(kept[rng.random(len(kept)) > 0.1], rng.integers(0, 40, 2))).astype(np.uint64))
+            want = list(range(len(sets)))
+            for i, a in enumerate(sets):
+                for j, b in enumerate(sets[:i]):
+                    common = len(np.intersect1d(a, b))
+                    if common and 100 * common >= percent * (len(a) + len(b) - common):
+                        low, high = sorted((want[i], want[j]))
+                        want = [low if c == high else c for c in want]
+            assert near_duplicates.linked(sets, percent).tolist() == want
+
+
+def test_a_template_in_many_short_texts_costs_no_comparison_of_all():
+    # Four shingles of every five are common: likeness 0.67. Comparing all pairs would take minutes.
+    shared = np.arange(4, dtype=np.uint64)
+    sets = [np.append(shared, np.uint64(100 + i)) for i in range(100_000)]
+    assert (near_duplicates.linked(sets, 75) == np.arange(len(sets))).all()
