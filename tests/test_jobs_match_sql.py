@@ -11,7 +11,7 @@ import os
 import pytest
 
 from oracle import mismatches
-from riskframe.plans import applicant, bureau, card_users, deliveries, loan_profiles, loans, parties, scorecards, scoring
+from riskframe.plans import applicant, bureau, card_users, deliveries, loan_profiles, loans, monitoring, parties, scorecards, scoring
 from riskframe.streaming import browsing, traffic
 from riskframe.streaming import scoring as stream_scoring
 
@@ -62,6 +62,7 @@ JOBS = [
     (loan_profiles.prior_category_crosses, loan_profiles.PRIOR_CATEGORY_CROSSES_SQL),
     (scorecards.score_bands, scorecards.SCORE_BANDS_SQL),
     (traffic.scoring_traffic, traffic.SCORING_TRAFFIC_SQL),
+    (monitoring.request_drift, monitoring.REQUEST_DRIFT_SQL),
     (deliveries.audit_loan_tables, deliveries.AUDIT_LOAN_TABLES_SQL),
     (card_users.features_at_loan, card_users.FEATURES_AT_LOAN_SQL),
     (browsing.browse_day_totals, browsing.BROWSE_DAY_TOTALS_SQL),
