@@ -128,10 +128,10 @@ def test_two_party_tables(spark, data_root):
 
 def test_named_stream_job_scores_only_new_files(spark, tmp_path):
     # Made-up requests arriving in two files, the second with a retry of the first request.
-    def arrive(name: str, ids: list[int]) -> None:
+    def arrive(name: str, ids: list[int], day: str = "2026-11-05") -> None:
         rows = [(i, '{"body": {"sendToRemoteFeatureData": {"id": "7"}}}') for i in ids]
         spark.createDataFrame(rows, "request_id long, payload string").selectExpr(
-            "request_id", "timestamp_ntz'2026-11-01' AS received_at", "payload").coalesce(1).toPandas().to_parquet(
+            "request_id", f"timestamp_ntz'{day}' AS received_at", "payload").coalesce(1).toPandas().to_parquet(
             tmp_path / f"score_request{name}.parquet", coerce_timestamps="us")
 
     spark.createDataFrame([(7, 0.05)], "sk_id_curr long, ext_source_2 double").write.parquet(str(tmp_path / "applicant.parquet"))
@@ -142,3 +142,9 @@ def test_named_stream_job_scores_only_new_files(spark, tmp_path):
     got = stream_score(spark, str(tmp_path), job)
     assert {r["request_id"]: r["prob"] for r in got.collect()} == pytest.approx({1: 0.5, 2: 0.5, 3: 0.5})
     assert spark.table(f"riskframe.scored_requests_{job}").count() == 4
+    # An earlier receipt that arrives last still wins, a later one doesn't, and results come without grouping them again.
+    arrive("3", [1], "2026-11-02")
+    arrive("4", [2], "2026-11-09")
+    got = stream_score(spark, str(tmp_path), job)
+    assert {r["request_id"]: r["received_at"].day for r in got.collect()} == {1: 2, 2: 5, 3: 5}
+    assert "Exchange" not in got._jdf.queryExecution().toString()

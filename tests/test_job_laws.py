@@ -126,4 +126,4 @@ def test_stream_restart_does_not_double_output(spark, data_root, tmp_path):
     first = spark.read.parquet(out).count()
     stream_scoring.run_stream(spark, base, host, out, ck, q, file_pattern="score_request*.parquet")
     assert spark.read.parquet(out).count() == first
-    assert spark.read.parquet(q).filter("retcode <> 100").count() == 0
+    assert spark.read.parquet(q).filter("retcode <> 100 or payload is null").count() == 0
