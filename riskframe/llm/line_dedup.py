@@ -48,7 +48,8 @@ def drop_boilerplate_lines(docs: DataFrame, *, id_col: str = "doc_id", host_col:
 
     Every row stays, repeated rows included; rows with a null host form one
     host. Null text stays null with 0 lines; blank lines are never removed.
-    Other columns pass through, but for the two added names.
+    Other columns pass through; columns that already bear one of the two added
+    names are replaced.
     """
     found = cut_lineage(boilerplate_lines(docs, id_col=id_col, host_col=host_col, text_col=text_col, ratio=ratio, min_pages=min_pages))
     size = found.agg(F.sum(8 * F.size("lines") + F.length("host"))).first()[0] or 0
@@ -62,4 +63,4 @@ def drop_boilerplate_lines(docs: DataFrame, *, id_col: str = "doc_id", host_col:
             .withColumn(text_col, F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(F.array_join("_kept", "\n")))
             .withColumn("n_lines", F.coalesce(F.size("_all"), F.lit(0)).cast("long"))
             .withColumn("n_dropped", F.col("n_lines") - F.coalesce(F.size("_kept"), F.lit(0)))
-            .select(*docs.columns, "n_lines", "n_dropped"))
+            .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped"))

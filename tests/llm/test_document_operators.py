@@ -212,6 +212,12 @@ def test_site_lines(spark):
     assert line_dedup.drop_boilerplate_lines(frame(spark, [])).count() == 0
 
 
+def test_line_counts_replace_columns_of_their_names(spark):
+    docs = frame(spark, [(1, "one\ntwo")], source="a").withColumn("n_lines", F.lit("old"))
+    got = line_dedup.drop_boilerplate_lines(docs)
+    assert got.columns.count("n_lines") == 1 and [(x["n_lines"], x["n_dropped"]) for x in got.collect()] == [(2, 0)]
+
+
 def test_near_copies_of_a_page_keep_their_lines(spark):
     r = random.Random(14)
     article = [some_text(r, 25) for _ in range(8)]
