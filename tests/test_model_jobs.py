@@ -152,3 +152,11 @@ def test_areas_of_the_default_rule(spark, applicants, base):
     pairs = np.sign(bad[:, None] - good)
     df = spark.createDataFrame([(-float(s), int(y)) for s, y in known.to_numpy()], "s double, y int")
     assert roc_auc(df, "s", "y").first()["auc"] == pytest.approx(((pairs + 1) / 2).mean())
+
+
+def test_a_user_with_several_rows_stays_in_one_party(spark):
+    rows = [(u, u % 2, float(copy)) for u in range(50) for copy in range(1 + (u < 10))]
+    got = row_parties.party_assignment(spark.createDataFrame(rows, "uid long, label int, x double")).toPandas()
+    assert sorted(got[["uid", "label", "x"]].itertuples(index=False, name=None)) == sorted(rows)
+    assert (got.groupby("uid")["party"].nunique() == 1).all()
+    assert got.loc[got["party"] == "test", "uid"].nunique() == 5
