@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe.session import storage_root
 from riskframe.sources.schemas import BROWSE_HISTORY
+from riskframe.sources.tables import stream_table
 
 SUB_CODES = range(1, 12)
 SUMS = ["n_rows", "scan_sum", "scan_squares", *[f"sub_{i}" for i in SUB_CODES]]
@@ -44,8 +45,7 @@ def browse_day_totals(spark: SparkSession, base_dir: str, job: str | None = None
     events count in their own day, however late they are.
     """
     root = f"{storage_root(spark)}/browse_jobs/{job or uuid.uuid4().hex}"
-    stream = (spark.readStream.schema(BROWSE_HISTORY).option("maxFilesPerTrigger", 64)
-              .option("pathGlobFilter", "browse_history*.parquet").parquet(base_dir))
+    stream = stream_table(spark, base_dir, "browse_history*.parquet", BROWSE_HISTORY)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         day_totals(batch).write.mode("overwrite").parquet(f"{root}/totals/batch={batch_id}")
