@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe.session import storage_root
 from riskframe.sources.schemas import SCORE_REQUEST
+from riskframe.sources.tables import stream_table
 from riskframe.streaming.scoring import is_json
 
 LATE_SECONDS = 3600
@@ -49,8 +50,7 @@ def scoring_traffic(spark: SparkSession, base_dir: str, job: str | None = None)
     only files that have arrived since; without a name all files are read.
     """
     root = f"{storage_root(spark)}/traffic_jobs/{job or uuid.uuid4().hex}"
-    stream = (spark.readStream.schema(SCORE_REQUEST).option("maxFilesPerTrigger", 64)
-              .option("pathGlobFilter", "score_request*.parquet").parquet(base_dir))
+    stream = stream_table(spark, base_dir, "score_request*.parquet", SCORE_REQUEST)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         attempts(batch).write.mode("overwrite").parquet(f"{root}/attempts/batch={batch_id}")

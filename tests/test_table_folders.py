@@ -7,6 +7,7 @@ import uuid
 import pytest
 
 from riskframe.streaming.browsing import browse_day_totals
+from riskframe.streaming.traffic import scoring_traffic
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +31,8 @@ def test_day_totals_of_a_folder_and_a_later_one(spark, folder):
     spark.read.parquet(f"{folder}/browse_history.parquet").where("uid = 1").write.parquet(f"{folder}/browse_history_2.parquet")
     got = {r["uid"]: (r["n_rows"], r["scan_sum"]) for r in browse_day_totals(spark, folder, job).collect()}
     assert got == {0: (3, 6), 1: (6, 18)}
+
+
+def test_traffic_of_a_folder(spark, folder):
+    (row,) = scoring_traffic(spark, folder).collect()
+    assert (row["service"], row["requests"], row["attempts"], row["max_delay"]) == ("s", 6, 6, 1.0)
