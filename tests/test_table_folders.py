@@ -7,6 +7,7 @@ import uuid
 import pytest
 
 from riskframe.streaming.browsing import browse_day_totals
+from riskframe.streaming.scoring import stream_score
 from riskframe.streaming.traffic import scoring_traffic
 
 
@@ -36,3 +37,8 @@ def test_day_totals_of_a_folder_and_a_later_one(spark, folder):
 def test_traffic_of_a_folder(spark, folder):
     (row,) = scoring_traffic(spark, folder).collect()
     assert (row["service"], row["requests"], row["attempts"], row["max_delay"]) == ("s", 6, 6, 1.0)
+
+
+def test_scores_of_a_folder(spark, folder):
+    got = {r["request_id"]: r["prob"] for r in stream_score(spark, folder).collect()}
+    assert got == pytest.approx({i: 0.5 for i in range(6)})
