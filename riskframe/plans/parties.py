@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.expressions import bin_by_edges
+from riskframe.functions.expressions import bin_by_edges, finite_or_null
 from riskframe.operators.binning import equal_frequency_edges, woe_iv
 from riskframe.operators.impute import column_stats
 from riskframe.operators.metrics import roc_auc
@@ -197,9 +197,13 @@ def guest_block(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def loan_history_block(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per applicant: counts, sums and means of bureau amounts, earlier-application amounts and payments."""
+    """Per applicant: counts, sums and means of bureau amounts, earlier-application amounts and payments.
+
+    NaN counts as missing, so one such cell doesn't spoil its applicant's sums.
+    """
     def block(table: DataFrame, name: str) -> DataFrame:
         amounts = [c for c in table.columns if c.startswith("amt_") or c == "late_days"]
+        table = table.withColumns({c: finite_or_null(F.col(c).cast("double")) for c in amounts})
         return table.groupBy(KEY).agg(
             F.count(F.lit(1)).alias(f"{name}_rows"),
             *[F.coalesce(F.sum(c), F.lit(0.0)).alias(f"{name}_{c}_sum") for c in amounts],

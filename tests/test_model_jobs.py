@@ -160,3 +160,15 @@ def test_a_user_with_several_rows_stays_in_one_party(spark):
     assert sorted(got[["uid", "label", "x"]].itertuples(index=False, name=None)) == sorted(rows)
     assert (got.groupby("uid")["party"].nunique() == 1).all()
     assert got.loc[got["party"] == "test", "uid"].nunique() == 5
+
+
+def test_amounts_that_are_no_number_count_as_missing(spark, tmp_path):
+    # Made-up rows: one payment day is NaN.
+    base, nan = str(tmp_path), float("nan")
+    spark.createDataFrame([(1, 5.0)], "sk_id_curr long, amt_credit_sum double").write.parquet(f"{base}/bureau_credit.parquet")
+    spark.createDataFrame([(1, nan), (1, 2.0)], "sk_id_curr long, amt_credit double").write.parquet(f"{base}/prior_application.parquet")
+    spark.createDataFrame([(1, nan, -9, 3.0), (1, -5.0, -9, 4.0)], "sk_id_curr long, days_entry_payment double, days_instalment int, amt_payment double"
+                          ).write.parquet(f"{base}/instalment_payment.parquet")
+    (row,) = parties.loan_history_block(spark, base).collect()
+    assert (row["payment_rows"], row["payment_late_days_sum"], row["payment_late_days_mean"], row["payment_amt_payment_sum"]) == (2, 4, 4, 7)
+    assert (row["prior_amt_credit_sum"], row["prior_amt_credit_mean"], row["bureau_amt_credit_sum_sum"]) == (2, 2, 5)
