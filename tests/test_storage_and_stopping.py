@@ -61,3 +61,9 @@ def test_neutral_names_lead_back(spark, data_root):
     names = {r["name"]: r["column_name"] for r in spark.table("riskframe.applicant_column_names").collect()}
     original = spark.read.parquet(f"{base}/applicant.parquet")
     assert renamed.withColumnsRenamed(names).exceptAll(original).count() == 0
+
+
+def test_replaced_table_stays_readable(spark):
+    before = write_table(spark.range(3), "storage_test", "replaced")
+    after = write_table(spark.range(5), "storage_test", "replaced")
+    assert (before.count(), after.count(), spark.table("storage_test.replaced").count()) == (3, 5, 5)
