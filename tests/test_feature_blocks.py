@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import blocks
+from riskframe.operators.rollup import group_medians
 from riskframe.plans import recipes
 from riskframe.streaming.scoring import stream_score
 
@@ -148,3 +149,11 @@ def test_named_stream_job_scores_only_new_files(spark, tmp_path):
     got = stream_score(spark, str(tmp_path), job)
     assert {r["request_id"]: r["received_at"].day for r in got.collect()} == {1: 2, 2: 5, 3: 5}
     assert "Exchange" not in got._jdf.queryExecution().toString()
+
+
+def test_medians_shuffle_no_copies_of_rows(spark):
+    """A group's values travel in one row, not in one per measure."""
+    rows = spark.createDataFrame([(1, 1.0, None), (1, 4.0, 2.0), (2, float("nan"), None)], "k long, a double, b double")
+    made = group_medians(rows, ["k"], ["a", "b"])
+    assert "Generate" not in made._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["k"]: (r["a_median"], r["b_median"]) for r in made.collect()} == {1: (2.5, 2.0), 2: (None, None)}
