@@ -113,7 +113,7 @@ def tune_boosted_trees(spark: SparkSession, base_dir: str, folds: int = 5, seed:
     def chain(train: DataFrame, trees: int, depth: int):
         model = gbt(LABEL, max_iter=trees, max_depth=depth, step=0.01, max_bins=50, feature_subset="0.6", seed=seed)
         return Pipeline(stages=[_mean_fills(train, features), assemble([f"{f}_filled" for f in features]), model]).fit(
-            right_sized(train))
+            right_sized(train, len(features)))
 
     def held_out(job: tuple[int, int]) -> DataFrame:
         """Margins of the held-out rows for every tree count."""

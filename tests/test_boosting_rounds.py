@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskframe.operators.boosting import Trees, areas_by_round, length_by_area, margins_by_round
 from riskframe.operators.metrics import loss_metrics, roc_auc
-from riskframe.operators.models import boost_with_patience, fit_chain, gbt, positive_probability
+from riskframe.operators.models import boost_with_patience, first_trees, fit_chain, fit_tasks, gbt, positive_probability, right_sized
 from riskframe.plans import scoring
 from riskframe.sources.models import save_model
 
@@ -73,3 +74,21 @@ def test_training_stops_when_the_area_stalls(spark, data_root):
         assert areas.index(max(areas)) + 1 == best[0]
     splits = [r["splits"] for r in spark.table("riskframe.applicant_feature_splits").collect()]
     assert splits and min(splits) > 0
+
+
+def test_cut_model_equals_a_shorter_fit(spark, rows, tmp_path):
+    train = rows.where("side = 'train'")
+    long, short = (fit_chain(train, ["a", "b", "c"], gbt("target", "w", max_iter=n, max_depth=3, subsample=0.7)) for n in (6, 2))
+    cut = first_trees(long, 2)
+    folder = save_model(spark, cut, "cut", "1", root=str(tmp_path))
+    for model in (cut, PipelineModel.load(folder)):
+        assert model.stages[-1].getNumTrees == 2
+        got, want = ([r["prob"] for r in positive_probability(m.transform(rows)).collect()] for m in (model, short))
+        assert got == pytest.approx(want, abs=1e-12)
+
+
+def test_fits_on_many_rows_use_several_tasks(spark):
+    assert [fit_tasks(*n) for n in ((0, 5), (9000, 12), (64000, 12), (10**6, 12), (4 * 10**6, 1000))] == [1, 1, 4, 12, 15]
+    df = spark.range(40000, numPartitions=1).withColumn("x", F.col("id") % 7)
+    dealt = [[sorted(p) for p in right_sized(d, 2).rdd.map(tuple).glom().collect()] for d in (df, df.repartition(5))]
+    assert dealt[0] == dealt[1] and min(map(len, dealt[0])) > 12000
