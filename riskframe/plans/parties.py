@@ -155,7 +155,7 @@ def _save(spark: SparkSession, model, model_id: str) -> str:
 def logistic_joined_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """L2 logistic regression over both parties' columns; one coefficient row per feature and the intercept."""
     features = GUEST_FEATURES + HOST_FEATURES
-    data = aligned_parties(spark, base_dir)
+    data = aligned_parties(spark, base_dir).cache()
     model = fit_chain(data, features, logistic(LABEL, reg=0.01, max_iter=10, tol=1e-4))
     _save(spark, model, "joined_columns_lr")
     lr = model.stages[-1]
