@@ -49,12 +49,16 @@ FROM s GROUP BY sk_id_curr, block, status
 """
 
 
+#: Applications whose pairs one task counts in memory.
+PAIRED_ROWS = 1 << 13
+
+
 def prior_category_crosses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Earlier applications per applicant and pair of category values, for every pair of categories.
 
     The category whose name comes first in the alphabet is ``category_a``; a
-    missing value counts as ``0``. Pairs are counted before the shuffle, so an
-    applicant with very many applications sends few rows.
+    missing value counts as ``0``. Equal applications of an applicant are counted
+    first; then its rows meet in one task, which makes and counts the pairs, so no pair is shuffled.
     """
     prior = read_table(spark, base_dir, "prior_application")
     types = dict(prior.dtypes)
@@ -62,12 +66,14 @@ def prior_category_crosses(spark: SparkSession, base_dir: str) -> DataFrame:
     for c in sorted(PRIOR_CATEGORIES):
         value = F.col(c) if types[c] == "string" else F.col(c).cast("int").cast("string")
         cells.append(F.struct(F.lit(c).alias("category"), F.coalesce(value, F.lit("0")).alias("value")))
-    first = prior.select(KEY, F.array(*cells).alias("cells")).select(KEY, "cells", F.posexplode("cells").alias("i", "a"))
+    alike = prior.select(KEY, F.array(*cells).alias("cells")).groupBy(KEY, "cells").agg(F.count(F.lit(1)).alias("n"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-prior.count() // PAIRED_ROWS))
+    first = alike.repartition(tasks, KEY).select(KEY, "n", "cells", F.posexplode("cells").alias("i", "a"))
     later = F.slice("cells", F.col("i") + 2, F.lit(len(cells)))
-    return (first.select(KEY, "a", F.explode(later).alias("b"))
+    return (first.select(KEY, "n", "a", F.explode(later).alias("b"))
             .groupBy(KEY, F.col("a.category").alias("category_a"), F.col("a.value").alias("value_a"),
                      F.col("b.category").alias("category_b"), F.col("b.value").alias("value_b"))
-            .agg(F.count(F.lit(1)).alias("applications")))
+            .agg(F.sum("n").alias("applications")))
 
 
 PRIOR_CATEGORY_CROSSES_SQL = """

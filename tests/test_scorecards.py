@@ -12,7 +12,7 @@ import pandas as pd
 from riskframe.functions.expressions import bin_by_edges
 from riskframe.operators.binning import woe_iv
 from riskframe.operators.impute import similar_rows_fill
-from riskframe.plans import applicant, scorecards
+from riskframe.plans import applicant, loan_profiles, scorecards
 from riskframe.streaming.traffic import scoring_traffic
 
 
@@ -101,3 +101,8 @@ def test_traffic_continues_where_it_stopped(spark, tmp_path):
     # A repeated call, an earlier first attempt that arrives late, and a service without a name.
     arrive("2", [(1, 5.5, good), (2, 2, good), (4, 0, other)])
     assert run() == {"s1": (2, 3, 0, 0, 5.5), None: (2, 2, 1, 0, 1.0)}
+
+
+def test_category_pairs_are_not_shuffled(spark, data_root):
+    plan = loan_profiles.prior_category_crosses(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
