@@ -153,7 +153,8 @@ def test_named_stream_job_scores_only_new_files(spark, tmp_path):
 
 def test_medians_shuffle_no_copies_of_rows(spark):
     """A group's values travel in one row, not in one per measure."""
-    rows = spark.createDataFrame([(1, 1.0, None), (1, 4.0, 2.0), (2, float("nan"), None)], "k long, a double, b double")
+    rows = spark.createDataFrame([(1, 1.0, None), (1, 4.0, 2.0), (2, float("nan"), None), (3, -0.0, 1.0)], "k long, a double, b double")
     made = group_medians(rows, ["k"], ["a", "b"])
     assert "Generate" not in made._jdf.queryExecution().optimizedPlan().toString()
-    assert {r["k"]: (r["a_median"], r["b_median"]) for r in made.collect()} == {1: (2.5, 2.0), 2: (None, None)}
+    assert {r["k"]: (r["a_median"], r["b_median"]) for r in made.collect()} == {1: (2.5, 2.0), 2: (None, None), 3: (0.0, 1.0)}
+    assert str(made.where("k = 3").first()["a_median"]) == "0.0"
