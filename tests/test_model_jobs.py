@@ -172,3 +172,17 @@ def test_amounts_that_are_no_number_count_as_missing(spark, tmp_path):
     (row,) = parties.loan_history_block(spark, base).collect()
     assert (row["payment_rows"], row["payment_late_days_sum"], row["payment_late_days_mean"], row["payment_amt_payment_sum"]) == (2, 4, 4, 7)
     assert (row["prior_amt_credit_sum"], row["prior_amt_credit_mean"], row["bureau_amt_credit_sum_sum"]) == (2, 2, 5)
+
+
+def test_wide_statement_columns_equal_the_long_form(spark):
+    rows = [(u, t * 86400 * 20, b, *[float((u * 7 + t * 3 + i) % 11) for i in range(len(card_users.BILL_AMOUNTS))])
+            for u, t, b in [(1, 0, 3), (1, 1, 3), (1, 5, 12), (1, 30, 25), (2, 4, 11), (2, 4, 11), (3, 9, 40)]]
+    table = spark.createDataFrame(rows, ["uid", "time", "bank_id", *card_users.BILL_AMOUNTS])
+    wide = {r["uid"]: r.asDict() for r in card_users.bill_features_wide(table).collect()}
+    long = card_users.bill_long(table).collect()
+    assert len(wide) == 3 and len(long) >= 3 * 4 * 15
+    for r in long:
+        for s in card_users.BILL_STATS:
+            name = f"{r['block']}__{r['measure']}__{s}"
+            if name in wide[r["uid"]]:
+                assert wide[r["uid"]][name] == r[s], name
