@@ -92,3 +92,16 @@ def test_fits_on_many_rows_use_several_tasks(spark):
     df = spark.range(40000, numPartitions=1).withColumn("x", F.col("id") % 7)
     dealt = [[sorted(p) for p in right_sized(d, 2).rdd.map(tuple).glom().collect()] for d in (df, df.repartition(5))]
     assert dealt[0] == dealt[1] and min(map(len, dealt[0])) > 12000
+
+
+def test_a_fit_computes_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        seen.add(1)
+        return float(x)
+
+    rows = spark.range(200).select((F.col("id") % 2).cast("int").alias("y"), F.udf(counted, "double")("id").alias("a"))
+    model = fit_chain(rows, ["a"], gbt("y", max_iter=2, max_depth=2))
+    assert seen.value == 200
+    assert model.transform(rows).count() == 200
