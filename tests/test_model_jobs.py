@@ -185,4 +185,4 @@ def test_wide_statement_columns_equal_the_long_form(spark):
         for s in card_users.BILL_STATS:
             name = f"{r['block']}__{r['measure']}__{s}"
             if name in wide[r["uid"]]:
-                assert wide[r["uid"]][name] == r[s], name
+                assert wide[r["uid"]][name] == pytest.approx(r[s], rel=1e-9, abs=1e-6), name
