@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from riskframe.operators import models
 from riskframe.operators.boosting import Trees, areas_by_round, length_by_area, margins_by_round
 from riskframe.operators.metrics import loss_metrics, roc_auc
 from riskframe.operators.models import boost_with_patience, first_trees, fit_chain, fit_tasks, gbt, positive_probability, right_sized
@@ -105,3 +106,16 @@ def test_a_fit_computes_its_rows_once(spark):
     model = fit_chain(rows, ["a"], gbt("y", max_iter=2, max_depth=2))
     assert seen.value == 200
     assert model.transform(rows).count() == 200
+
+
+def test_a_model_that_stops_early_is_not_trained_to_full_length(monkeypatch, rows):
+    fitted, fit = [], models.fit_chain
+    monkeypatch.setattr(models, "fit_chain", lambda df, features, est: fitted.append(est.getMaxIter()) or fit(df, features, est))
+    train = rows.where("side = 'train'")
+    against = train.withColumn("target", 1 - F.col("target"))  # the better the fit, the worse this side
+    how = {"patience": 2, "max_depth": 2}
+    _, _, valid_losses, last = boost_with_patience(train, against, ["a", "b", "c"], "target", None, max_rounds=12, **how)
+    assert (fitted, last, valid_losses) == ([4], 3, sorted(valid_losses))
+    # A side that keeps getting better is followed to the last round.
+    assert boost_with_patience(train, train, ["a", "b", "c"], "target", None, max_rounds=12, **how)[3] == 12
+    assert fitted == [4, 4, 12]
