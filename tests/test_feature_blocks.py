@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import blocks
-from riskframe.operators.rollup import group_medians
+from riskframe.operators.rollup import group_medians, sliced_profile
 from riskframe.plans import recipes
 from riskframe.streaming.scoring import stream_score
 
@@ -27,6 +27,20 @@ def test_bureau_months_count_credits_and_tiers(spark):
     assert (r["status_C"], got[1, "last3"]["status_C"], got[1, "last3"]["any_rows"]) == (1, 0, 3)
 
 
+def test_blocks_shuffle_the_rows_of_a_table_once(spark, tmp_path):
+    """Child rows are dealt by applicant when they are stored; treating them and rolling them up moves none."""
+    rng = np.random.default_rng(3)
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "sk_id_curr long, target int").write.parquet(f"{tmp_path}/applicant.parquet")
+    months = [(100 + i // 4, i // 8, -(i % 4), None if rng.random() < 0.2 else float(i % 7)) for i in range(320)]  # made-up loans, two each
+    spark.createDataFrame(months, "sk_id_prev long, sk_id_curr long, months_balance int, x double").write.parquet(f"{tmp_path}/months.parquet")
+    stored = recipes._labelled(spark, str(tmp_path), "months")
+    treated = recipes._time_impute(stored.distinct(), "months", ["x"], ["sk_id_prev", "months_balance"], "sk_id_prev")
+    assert treated.count() == 320 and treated.where("x IS NULL").count() < stored.where("x IS NULL").count()
+    parts = sliced_profile(treated, "sk_id_curr", {"all": F.lit(True), "last": F.col("months_balance") == 0}, ["x"])
+    assert parts.count() == 80
+    assert "Exchange hashpartitioning" not in parts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_category_pairs_are_counted_once(spark):
     rows = [(1, "cash", "ok", 5.0), (1, "cash", "no", 7.0), (1, "card", "ok", None)]  # made-up applications
     apps = spark.createDataFrame(rows, "sk_id_curr long, name_contract_type string, name_contract_status string, x double")
