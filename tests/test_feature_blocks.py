@@ -27,6 +27,19 @@ def test_bureau_months_count_credits_and_tiers(spark):
     assert (r["status_C"], got[1, "last3"]["status_C"], got[1, "last3"]["any_rows"]) == (1, 0, 3)
 
 
+def test_bureau_credits_are_rolled_up_without_sorting_their_copies(spark):
+    # Made-up credits: applicant 1 with two of one day and a later one, applicant 2 with one that was prolonged.
+    rows = [(1, 10, "Active", -9, 0), (1, 11, "Closed", -9, 0), (1, 12, "Closed", -2, 0), (2, 20, "Active", -5, 1)]
+    credits = spark.createDataFrame(rows, "sk_id_curr long, sk_id_bureau long, credit_active string, days_credit int, cnt_credit_prolong int")
+    made = recipes.bureau_parts(credits.withColumns({"credit_currency": F.lit("x"), "credit_type": F.lit("y")}))
+    got = {(r["sk_id_curr"], r["slice"]): r for r in made.collect()}
+    assert [[got[k, "all"][f"{end}_credit_active_{i}"] for end in ("first", "last") for i in (0, 1)] for k in (1, 2)] == [[1, 0, 0, 1], [1, 0, 1, 0]]
+    assert (got[1, "active1"]["rows"], got[1, "active1"]["first_credit_active_0"], got[1, "active1"]["prolong_latest"]) == (2, None, None)
+    assert (got[1, "all"]["prolong_latest"], got[2, "all"]["prolong_latest"], got[1, "all"]["days_credit_median"]) == (0, 5, -9)
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in plan.split("\n") if "SortAggregate" in step and "slice" in step]
+
+
 def test_blocks_shuffle_the_rows_of_a_table_once(spark, tmp_path):
     """Child rows are dealt by applicant when they are stored; treating them and rolling them up moves none."""
     rng = np.random.default_rng(3)
