@@ -119,3 +119,31 @@ def test_a_model_that_stops_early_is_not_trained_to_full_length(monkeypatch, row
     # A side that keeps getting better is followed to the last round.
     assert boost_with_patience(train, train, ["a", "b", "c"], "target", None, max_rounds=12, **how)[3] == 12
     assert fitted == [4, 4, 12]
+
+
+def test_a_stalled_loss_is_followed_only_as_far_as_patience_goes(monkeypatch, rows):
+    """The loss is best after round 3 of 6, so with a patience of 5 the second fit has 8 rounds and not all 40."""
+    fitted, losses = [], [0.9, 0.8, 0.7, *[0.75] * 37]
+
+    class Booster:
+        def __init__(self, rounds):
+            self.rounds = rounds
+
+        def transform(self, df):
+            return df
+
+        def evaluateEachIteration(self, df):
+            return [2 * x for x in losses[:self.rounds]]
+
+    def fit(df, features, estimator):
+        fitted.append(estimator.getMaxIter())
+        return PipelineModel([Booster(fitted[-1])] * 2)
+
+    monkeypatch.setattr(models, "fit_chain", fit)
+    monkeypatch.setattr(models, "first_trees", lambda model, rounds: model)
+    how = {"patience": 5, "max_rounds": 40, "first_chunk": 6}
+    *_, valid_losses, last = boost_with_patience(rows, rows, ["a"], "target", None, **how)
+    assert (fitted, last, valid_losses) == ([6, 8], 8, losses[:8])
+    losses[6:] = [0.6, *[0.65] * 33]  # a better round after all
+    assert boost_with_patience(rows, rows, ["a"], "target", None, **how)[3] == 12
+    assert fitted == [6, 8, 6, 8, 40]
