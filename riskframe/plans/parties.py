@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import bin_by_edges, finite_or_null
 from riskframe.operators.binning import equal_frequency_edges, woe_iv
-from riskframe.operators.impute import column_stats
+from riskframe.operators.impute import mean_fills
 from riskframe.operators.metrics import roc_auc
 from riskframe.operators.models import fit_chain, gbt, logistic, positive_probability, positive_weight
 from riskframe.operators.profiling import numeric_columns
@@ -217,9 +217,7 @@ def loan_history_block(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fill_with_train_means(data: DataFrame, features: list[str]) -> DataFrame:
-    means = column_stats(data.filter(F.col("side") == "train"), features)
-    return data.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(means[f]["mean"] or 0.0))
-                             for f in features})
+    return data.withColumns(mean_fills(data.filter(F.col("side") == "train"), features))
 
 
 def compare_column_parties(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.expressions import bin_by_edges
 from riskframe.operators.autoimpute import AutoImputer, treatment
 from riskframe.operators.binning import chimerge, equal_width_edges, woe_iv
-from riskframe.operators.impute import _knn_values, ordered_fills
+from riskframe.operators.impute import _knn_values, mean_fills, ordered_fills
 from riskframe.operators.metrics import roc_auc
 from riskframe.operators.rollup import first_last, flagged_recency
 from riskframe.operators.sampling import shuffle_rows, train_test_split, undersample_majority
@@ -48,6 +48,19 @@ def test_ordered_fills(spark):
     assert [r["interpolated"] for r in rows] == [None, 1, 3, 5, 7, 7]
 
 
+def test_mean_fills_read_their_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        read.add(1)
+        return x
+
+    df = spark.createDataFrame([(1.0, None), (None, None), (4.0, None)], "x double, y int")
+    fills = mean_fills(df.withColumn("x", F.udf(counted, "double")("x")), ["x", "y"])
+    assert read.value == 3
+    assert [tuple(r) for r in df.withColumns(fills).collect()] == [(1.0, 0.0), (2.5, 0.0), (4.0, 0.0)]
+
+
 def test_fills_do_not_cross_entities(spark):
     df = spark.createDataFrame([(1, 0, 5.0), (2, 0, None)], "k int, t int, x double")
     rows = {r["k"]: r["forward"] for r in ordered_fills(df, "x", ["k"], ["t"]).collect()}
