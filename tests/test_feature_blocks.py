@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 import numpy as np
@@ -54,6 +55,27 @@ def test_blocks_shuffle_the_rows_of_a_table_once(spark, tmp_path):
     assert "Exchange hashpartitioning" not in parts._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_blocks_of_both_parties_are_built_side_by_side(monkeypatch, spark, tmp_path):
+    spine = spark.createDataFrame([(i, i % 2) for i in range(60)], "sk_id_curr long, target int")
+    spine.write.parquet(f"{tmp_path}/applicant.parquet")
+    together = threading.Barrier(7, timeout=60)  # breaks unless all seven blocks are under way at once
+
+    def made_up(place):
+        def build(spark, base_dir):
+            together.wait()
+            rows = spine.withColumn("x", (F.col("sk_id_curr") * place % 7).cast("double"))
+            return rows if place == 1 else blocks.column_block(rows, "sk_id_curr", ["x"])
+        return build
+
+    for place, name in enumerate(["application", "bureau", "bureau_balance", "credit_card", "installment", "pos_cash", "previous_application"], 1):
+        monkeypatch.setattr(recipes, f"{name}_features", made_up(place))
+    guest = recipes.vertical_dataset(spark, str(tmp_path))
+    assert {"app_x", "bureau_x", "months_x"} >= set(guest.columns[2:]) and guest.count() == 60
+    host = spark.table("riskframe.vertical_host")
+    assert blocks.slot_names(host) == ["card_x", "payment_x", "pos_x", "prior_x"]
+    assert {r["sk_id_curr"]: list(r["features"]) for r in host.collect()}[10] == [5, 1, 4, 0]
+
+
 def test_category_pairs_are_counted_once(spark):
     rows = [(1, "cash", "ok", 5.0), (1, "cash", "no", 7.0), (1, "card", "ok", None)]  # made-up applications
     apps = spark.createDataFrame(rows, "sk_id_curr long, name_contract_type string, name_contract_status string, x double")
